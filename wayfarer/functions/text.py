@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def email_key(c) -> Column:
@@ -27,7 +28,7 @@ def _name_key_value(text: str | None) -> str | None:
     return " ".join(stripped.casefold().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _name_key_udf(names: pd.Series) -> pd.Series:
     return names.map(_name_key_value, na_action="ignore")
 

@@ -108,3 +108,151 @@ def monthly_new_users(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_total_users(spark: SparkSession, base: str) -> DataFrame:
     return dashboard.monthly_total_users(_t(spark, base, "users"))
+
+
+# Quality ----------------------------------------------------------------------
+
+from wayfarer.plans import activity, places, quality_reports as qr  # noqa: E402
+from wayfarer.sources import schemas  # noqa: E402
+from wayfarer.sources.tables import AUDITED_TABLES, SOURCE_TABLES  # noqa: E402
+
+
+def destination_fact_null_counts(spark: SparkSession, base: str) -> DataFrame:
+    return qr.destination_fact_null_counts(**read_tables(spark, base, _FACT_SOURCES))
+
+
+def destination_fact_duplicate_count(spark: SparkSession, base: str) -> DataFrame:
+    return qr.destination_fact_duplicate_count(**read_tables(spark, base, _FACT_SOURCES))
+
+
+def source_null_profile(spark: SparkSession, base: str) -> DataFrame:
+    return qr.source_null_profile(read_tables(spark, base, SOURCE_TABLES))
+
+
+def source_duplicate_profile(spark: SparkSession, base: str) -> DataFrame:
+    return qr.source_duplicate_profile(read_tables(spark, base, SOURCE_TABLES))
+
+
+def orphan_reference_report(spark: SparkSession, base: str) -> DataFrame:
+    return qr.orphan_reference_report(read_tables(spark, base, SOURCE_TABLES))
+
+
+def soft_deleted_counts(spark: SparkSession, base: str) -> DataFrame:
+    return qr.soft_deleted_counts(read_tables(spark, base, AUDITED_TABLES))
+
+
+def validate_source_schemas(spark: SparkSession, base: str) -> DataFrame:
+    return schemas.validate_sources(spark, read_tables(spark, base, SOURCE_TABLES))
+
+
+# Destination analyses -------------------------------------------------------------
+
+def top_destinations_by_stops(spark: SparkSession, base: str) -> DataFrame:
+    return places.top_destinations_by_stops(_t(spark, base, "route_details"), _t(spark, base, "destinations"))
+
+
+def rank_destinations_in_province(spark: SparkSession, base: str) -> DataFrame:
+    t = read_tables(spark, base, ["route_details", "destinations", "destination_addresses", "provinces"])
+    return places.rank_destinations_in_province(**t)
+
+
+def destination_profile(spark: SparkSession, base: str) -> DataFrame:
+    t = read_tables(spark, base, ["destinations", "categories", "destination_addresses", "provinces",
+                                  "destination_facilities", "facilities", "destination_media"])
+    return places.destination_profile(**t)
+
+
+def monthly_stops_by_category(spark: SparkSession, base: str) -> DataFrame:
+    t = read_tables(spark, base, ["route_details", "destinations", "categories"])
+    return places.monthly_stops_by_category(**t)
+
+
+def destination_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    return places.destination_monthly_trend(_t(spark, base, "route_details"), _t(spark, base, "destinations"))
+
+
+def revenue_per_destination(spark: SparkSession, base: str) -> DataFrame:
+    return places.revenue_per_destination(_t(spark, base, "destinations"))
+
+
+def revenue_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return places.revenue_by_category(_t(spark, base, "destinations"), _t(spark, base, "categories"))
+
+
+def destinations_by_province(spark: SparkSession, base: str) -> DataFrame:
+    t = read_tables(spark, base, ["destinations", "destination_addresses", "provinces"])
+    return places.destinations_by_province(**t)
+
+
+def facility_coverage(spark: SparkSession, base: str) -> DataFrame:
+    t = read_tables(spark, base, ["facilities", "destination_facilities", "destinations"])
+    return places.facility_coverage(**t)
+
+
+def media_counts_per_destination(spark: SparkSession, base: str) -> DataFrame:
+    return places.media_counts_per_destination(_t(spark, base, "destinations"),
+                                               _t(spark, base, "destination_media"))
+
+
+def destinations_absent_from_fact(spark: SparkSession, base: str) -> DataFrame:
+    t = read_tables(spark, base, ["destinations", "categories", "destination_media"])
+    return places.destinations_absent_from_fact(**t)
+
+
+def duplicate_destination_names(spark: SparkSession, base: str) -> DataFrame:
+    return activity.duplicate_destination_names(_t(spark, base, "destinations"))
+
+
+# User and route analyses ------------------------------------------------------------
+
+def user_route_summary(spark: SparkSession, base: str) -> DataFrame:
+    return activity.user_route_summary(**read_tables(spark, base, ["users", "routes", "route_details"]))
+
+
+def monthly_new_routes(spark: SparkSession, base: str) -> DataFrame:
+    return activity.monthly_new_routes(_t(spark, base, "routes"), _t(spark, base, "route_details"))
+
+
+def users_by_region_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return activity.users_by_region_rollup(_t(spark, base, "users"))
+
+
+def users_without_routes(spark: SparkSession, base: str) -> DataFrame:
+    return activity.users_without_routes(_t(spark, base, "users"), _t(spark, base, "routes"))
+
+
+def route_itinerary(spark: SparkSession, base: str) -> DataFrame:
+    return activity.route_itinerary(**read_tables(spark, base, ["routes", "route_details", "destinations"]))
+
+
+def route_entry_cost(spark: SparkSession, base: str) -> DataFrame:
+    return activity.route_entry_cost(**read_tables(spark, base, ["routes", "route_details", "destinations"]))
+
+
+def route_stop_stats(spark: SparkSession, base: str) -> DataFrame:
+    return activity.route_stop_stats(**read_tables(spark, base, ["routes", "route_details", "destinations"]))
+
+
+def route_distance_km(spark: SparkSession, base: str) -> DataFrame:
+    return activity.route_distance_km(_t(spark, base, "route_details"))
+
+
+def route_schedule_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return activity.route_schedule_conflicts(_t(spark, base, "route_details"))
+
+
+def user_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return activity.user_cohort_retention(_t(spark, base, "users"), _t(spark, base, "routes"))
+
+
+def route_planning_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return activity.route_planning_sessions(_t(spark, base, "routes"))
+
+
+def duplicate_user_emails(spark: SparkSession, base: str) -> DataFrame:
+    return activity.duplicate_user_emails(_t(spark, base, "users"))
+
+
+def quarantine_route_details(spark: SparkSession, base: str) -> DataFrame:
+    t = read_tables(spark, base, ["route_details", "routes", "users", "destinations"])
+    return activity.quarantine_route_details(**t)
