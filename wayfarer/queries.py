@@ -256,3 +256,46 @@ def duplicate_user_emails(spark: SparkSession, base: str) -> DataFrame:
 def quarantine_route_details(spark: SparkSession, base: str) -> DataFrame:
     t = read_tables(spark, base, ["route_details", "routes", "users", "destinations"])
     return activity.quarantine_route_details(**t)
+
+
+# Jobs that write ----------------------------------------------------------------
+
+from wayfarer.plans import jobs  # noqa: E402
+from wayfarer.session import scratch_path  # noqa: E402
+from wayfarer.sources import json_records, staging  # noqa: E402
+
+
+def refresh_destination_star(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh the destination star into a fresh warehouse folder below the
+    checkpoint root; returns the manifest."""
+    sources = read_tables(spark, base, jobs.DESTINATION_SOURCES)
+    return jobs.refresh_destination_star(spark, sources, scratch_path(spark, "warehouse"),
+                                         protected=(base,))
+
+
+def refresh_route_star(spark: SparkSession, base: str) -> DataFrame:
+    sources = read_tables(spark, base, jobs.ROUTE_SOURCES)
+    return jobs.refresh_route_star(spark, sources, scratch_path(spark, "warehouse"),
+                                   protected=(base,))
+
+
+def stage_source_tables(spark: SparkSession, base: str) -> DataFrame:
+    return staging.stage_sources(spark, read_tables(spark, base, SOURCE_TABLES),
+                                 scratch_path(spark, "staging"), protected=(base,))
+
+
+def clean_source_tables(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.clean_sources(spark, read_tables(spark, base, SOURCE_TABLES),
+                              scratch_path(spark, "cleaned"))
+
+
+def export_import_json_records(spark: SparkSession, base: str) -> DataFrame:
+    return json_records.round_trip(spark, _t(spark, base, "route_details"),
+                                   scratch_path(spark, "records"))
+
+
+def quarantine_route_details_table(spark: SparkSession, base: str) -> DataFrame:
+    """Write the quarantined stops to a table and return it as stored."""
+    path = scratch_path(spark, "quarantine")
+    quarantine_route_details(spark, base).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
