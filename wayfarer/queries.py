@@ -9,8 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.plans import dashboard, destination_star as ds, route_star as rs
-from wayfarer.sources.tables import read_table, read_tables
+from wayfarer.plans import activity, dashboard, jobs, places
+from wayfarer.plans import destination_star as ds
+from wayfarer.plans import quality_reports as qr
+from wayfarer.plans import route_star as rs
+from wayfarer.session import scratch_path
+from wayfarer.sources import json_records, schemas, staging
+from wayfarer.sources.tables import AUDITED_TABLES, SOURCE_TABLES, read_table, read_tables
 
 _FACT_SOURCES = ("destinations", "categories", "destination_media",
                  "destination_facilities", "destination_addresses")
@@ -112,9 +117,6 @@ def monthly_total_users(spark: SparkSession, base: str) -> DataFrame:
 
 # Quality ----------------------------------------------------------------------
 
-from wayfarer.plans import activity, places, quality_reports as qr  # noqa: E402
-from wayfarer.sources import schemas  # noqa: E402
-from wayfarer.sources.tables import AUDITED_TABLES, SOURCE_TABLES  # noqa: E402
 
 
 def destination_fact_null_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -260,9 +262,6 @@ def quarantine_route_details(spark: SparkSession, base: str) -> DataFrame:
 
 # Jobs that write ----------------------------------------------------------------
 
-from wayfarer.plans import jobs  # noqa: E402
-from wayfarer.session import scratch_path  # noqa: E402
-from wayfarer.sources import json_records, staging  # noqa: E402
 
 
 def refresh_destination_star(spark: SparkSession, base: str) -> DataFrame:
