@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.plans import activity, dashboard, jobs, places
+from wayfarer.plans import activity, dashboard, estimates, jobs, network, places
 from wayfarer.plans import destination_star as ds
 from wayfarer.plans import quality_reports as qr
 from wayfarer.plans import route_star as rs
@@ -298,3 +298,31 @@ def quarantine_route_details_table(spark: SparkSession, base: str) -> DataFrame:
     path = scratch_path(spark, "quarantine")
     quarantine_route_details(spark, base).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Estimates --------------------------------------------------------------------
+
+def approx_distinct_planners_per_destination(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.approx_distinct_planners_per_destination(_t(spark, base, "route_details"),
+                                                              _t(spark, base, "routes"))
+
+
+def route_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.route_price_quantiles(_t(spark, base, "routes"))
+
+
+# Destination network ----------------------------------------------------------
+
+def destination_transition_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    return network.destination_transition_pagerank(_t(spark, base, "route_details"),
+                                                   _t(spark, base, "destinations"))
+
+
+def connected_destination_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return network.connected_destination_clusters(_t(spark, base, "route_details"),
+                                                  _t(spark, base, "destinations"))
+
+
+def destination_co_visit_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return network.destination_co_visit_pairs(_t(spark, base, "route_details"),
+                                              _t(spark, base, "destinations"))
