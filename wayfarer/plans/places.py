@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import month_index
+from wayfarer.functions.geo import is_valid_point
+from wayfarer.operators.neighbors import nearest_neighbors
 from wayfarer.operators.ranking import top_k_with_ties
 from wayfarer.plans.destination_star import revenue
 
@@ -328,3 +330,33 @@ FROM destinations d
 WHERE d.category_id IS NULL OR d.category_id NOT IN (SELECT id FROM categories)
    OR d.id NOT IN (SELECT destination_id FROM destination_media)
 """
+
+
+def nearest_destinations(destinations: DataFrame, k: int = 5) -> DataFrame:
+    """For every placed destination, its ``k`` nearest other placed destinations.
+
+    Placed means both coordinates present, not NaN, and not both 0.
+    """
+    placed = (destinations.where(is_valid_point("latitude", "longitude") &
+                                 ~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
+              .select("id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
+    return nearest_neighbors(placed, k).select(F.col("id").alias("destination_id"), "rank",
+                                               "neighbor_id", "distance_km")
+
+
+NEAREST_DESTINATIONS_SQL = """
+WITH p AS (
+  SELECT id, latitude AS lat, longitude AS lon FROM destinations
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+    AND NOT (latitude = 0 AND longitude = 0)
+), d AS (
+  SELECT a.id, b.id AS neighbor_id,
+         2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_km
+  FROM p a JOIN p b ON a.id <> b.id
+), r AS (
+  SELECT id, neighbor_id, distance_km, row_number() OVER (PARTITION BY id ORDER BY distance_km, neighbor_id) AS rk
+  FROM d
+)
+SELECT id AS destination_id, CAST(rk AS INTEGER) AS rank, neighbor_id, distance_km FROM r WHERE rk <= 5
+"""

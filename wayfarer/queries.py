@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.plans import activity, dashboard, estimates, jobs, network, places
+from wayfarer.plans import activity, dashboard, estimates, jobs, models, network, places
 from wayfarer.plans import destination_star as ds
 from wayfarer.plans import quality_reports as qr
 from wayfarer.plans import route_star as rs
@@ -326,3 +326,18 @@ def connected_destination_clusters(spark: SparkSession, base: str) -> DataFrame:
 def destination_co_visit_pairs(spark: SparkSession, base: str) -> DataFrame:
     return network.destination_co_visit_pairs(_t(spark, base, "route_details"),
                                               _t(spark, base, "destinations"))
+
+
+def nearest_destinations(spark: SparkSession, base: str) -> DataFrame:
+    return places.nearest_destinations(_t(spark, base, "destinations"))
+
+
+# Learned features ---------------------------------------------------------------
+
+def recommend_destinations_for_users(spark: SparkSession, base: str) -> DataFrame:
+    return models.recommend_destinations_for_users(**read_tables(
+        spark, base, ["routes", "route_details", "destinations"]))
+
+
+def cluster_destinations_by_location(spark: SparkSession, base: str) -> DataFrame:
+    return models.cluster_destinations_by_location(_t(spark, base, "destinations"))
