@@ -76,3 +76,15 @@ def duration_text(c) -> Column:
         "%d days %02d:%02d:%02d", F.floor(secs / 86400).cast("bigint"),
         F.floor((secs % 86400) / 3600).cast("bigint"),
         F.floor((secs % 3600) / 60).cast("bigint"), (secs % 60).cast("bigint")))
+
+
+def wall_time_instant(c) -> Column:
+    """The wall time ``c`` read as UTC, as a zoned ``timestamp``.
+
+    Streaming watermarks need a zoned timestamp; building it from the date
+    parts with an explicit zone keeps distances between times equal to
+    their wall-clock distances whatever the session zone is.
+    """
+    c = _col(c)
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                            F.date_part(F.lit("SECOND"), c), F.lit("UTC"))

@@ -15,6 +15,7 @@ from wayfarer.plans import quality_reports as qr
 from wayfarer.plans import route_star as rs
 from wayfarer.session import scratch_path
 from wayfarer.sources import json_records, schemas, staging
+from wayfarer.streaming import live
 from wayfarer.sources.tables import AUDITED_TABLES, SOURCE_TABLES, read_table, read_tables
 
 _FACT_SOURCES = ("destinations", "categories", "destination_media",
@@ -341,3 +342,33 @@ def recommend_destinations_for_users(spark: SparkSession, base: str) -> DataFram
 
 def cluster_destinations_by_location(spark: SparkSession, base: str) -> DataFrame:
     return models.cluster_destinations_by_location(_t(spark, base, "destinations"))
+
+
+# Streams ------------------------------------------------------------------------
+
+def _table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    schema = _t(spark, base, name).schema
+    return live.parquet_stream(spark, base, schema, glob=f"{name}.parquet")
+
+
+def stream_ingest_route_details(spark: SparkSession, base: str) -> DataFrame:
+    """Stream route stops into a fresh table, replays dropped; returns the table."""
+    root = scratch_path(spark, "stream-ingest")
+    live.run_available(live.ingest_unique(_table_stream(spark, base, "route_details"), "id",
+                                          f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/table")
+
+
+def stream_route_stop_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "stream-hourly")
+    updates = live.hourly_stop_counts(_table_stream(spark, base, "route_details"))
+    live.run_available(live.start_changelog(updates, f"{root}/log", f"{root}/checkpoint"))
+    return live.latest_values(spark, f"{root}/log", ["window_start", "destination_id"]).select(
+        "window_start", "destination_id", "stops")
+
+
+def stream_monthly_new_users(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "stream-users")
+    updates = live.monthly_sign_ups(_table_stream(spark, base, "users"))
+    live.run_available(live.start_changelog(updates, f"{root}/log", f"{root}/checkpoint"))
+    return live.with_month_label(live.latest_values(spark, f"{root}/log", ["tahun", "month_no"]))
