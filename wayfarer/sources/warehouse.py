@@ -39,12 +39,13 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse:
 
     Every plan is analysed before the first write, so a broken builder stops
     the run before any table changes.  ``protected`` lists locations (the
-    sources) that must never be overwritten.
+    sources) that no table may be written into, over, or above.
     """
     for name in tables:
         target = table_location(warehouse, name).rstrip("/")
-        if any(target == p.rstrip("/") or p.rstrip("/").startswith(target + "/") for p in protected):
-            raise ValueError(f"refusing to overwrite source location {target}")
+        for p in (x.rstrip("/") for x in protected):
+            if target == p or target.startswith(p + "/") or p.startswith(target + "/"):
+                raise ValueError(f"refusing to write {target}: it overlaps source location {p}")
     for df in tables.values():
         df.schema  # analysis happens here; errors surface before any write
     locations = {name: replace_table(df, warehouse, name, fmt) for name, df in tables.items()}
