@@ -56,26 +56,31 @@ def clock_seconds(c) -> Column:
 
     Null for null or malformed text.
     """
-    c = _col(c)
-    m = F.regexp_extract(c, r"^\s*(\d+):(\d{1,2}):(\d{1,2})\s*$", 0)
-    h = F.regexp_extract(c, r"^\s*(\d+):(\d{1,2}):(\d{1,2})\s*$", 1)
-    mi = F.regexp_extract(c, r"^\s*(\d+):(\d{1,2}):(\d{1,2})\s*$", 2)
-    s = F.regexp_extract(c, r"^\s*(\d+):(\d{1,2}):(\d{1,2})\s*$", 3)
-    total = h.cast("bigint") * 3600 + mi.cast("bigint") * 60 + s.cast("bigint")
-    return F.when(m != "", total)
+    parts = F.split(F.trim(_col(c)), ":")
+    h, m, s = (F.try_element_at(parts, F.lit(i)).try_cast("bigint") for i in (1, 2, 3))
+    ok = (F.size(parts) == 3) & h.isNotNull() & m.isNotNull() & s.isNotNull() & (h >= 0) & \
+        m.between(0, 59) & s.between(0, 59)
+    return F.when(ok, h * 3600 + m * 60 + s)
+
+
+def seconds_text(secs) -> Column:
+    """Whole seconds as ``D days HH:MM:SS`` text; null stays null."""
+    secs = _col(secs)
+    return F.format_string("%d days %02d:%02d:%02d", F.floor(secs / 86400).cast("bigint"),
+                           F.floor((secs % 86400) / 3600).cast("bigint"),
+                           F.floor((secs % 3600) / 60).cast("bigint"), (secs % 60).cast("bigint"))
 
 
 def duration_text(c) -> Column:
     """An ``HH:MM:SS`` duration as ``D days HH:MM:SS`` text.
 
     ``08:30:00`` gives ``0 days 08:30:00`` and ``25:00:05`` gives
-    ``1 days 01:00:05``; null or malformed input gives null.
+    ``1 days 01:00:05``; null or malformed input gives null.  Where a plan
+    can, compute ``clock_seconds`` once as a column and apply
+    ``seconds_text`` to it.
     """
     secs = clock_seconds(c)
-    return F.when(secs.isNotNull(), F.format_string(
-        "%d days %02d:%02d:%02d", F.floor(secs / 86400).cast("bigint"),
-        F.floor((secs % 86400) / 3600).cast("bigint"),
-        F.floor((secs % 3600) / 60).cast("bigint"), (secs % 60).cast("bigint")))
+    return F.when(secs.isNotNull(), seconds_text(secs))
 
 
 def wall_time_instant(c) -> Column:

@@ -17,11 +17,16 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def previous_row(df: DataFrame, key: str, order_cols, bucket, cols, name: str = "prev") -> DataFrame:
+def previous_row(df: DataFrame, key: str, order_cols, bucket, cols, name: str = "prev",
+                 copies_of: str | None = None) -> DataFrame:
     """Add ``name``: a struct of ``cols`` taken from the previous row of the
     same ``key`` in ``order_cols`` order, or null for a key's first row.
 
-    ``bucket`` must not decrease along ``order_cols`` within a key.
+    ``bucket`` must not decrease along ``order_cols`` within a key.  With
+    ``copies_of`` (a column that is part of ``order_cols`` and equal only on
+    identical rows), repeated copies of a row are dropped on the way: copies
+    sort next to each other, so this needs no shuffle of its own, and a
+    copy carries the same values as the row it repeats.
     """
     order_cols = list(order_cols)
     cols = list(cols)
@@ -30,6 +35,9 @@ def previous_row(df: DataFrame, key: str, order_cols, bucket, cols, name: str =
     ordering = F.struct(*[F.col(c) for c in order_cols])
     w_in = Window.partitionBy(key, "__b").orderBy(*order_cols)
     rows = rows.withColumn("__local", F.lag(payload).over(w_in))
+    if copies_of is not None:
+        rows = (rows.withColumn("__copy", F.lag(F.col(copies_of)).over(w_in) == F.col(copies_of))
+                    .where(~F.coalesce(F.col("__copy"), F.lit(False))).drop("__copy"))
     last = (rows.groupBy(key, "__b")
                 .agg(F.max_by(payload, ordering).alias("__last")))
     w_b = Window.partitionBy(key).orderBy("__b")

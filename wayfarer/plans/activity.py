@@ -116,13 +116,15 @@ def route_stop_stats(routes: DataFrame, route_details: DataFrame, destinations:
 
 
 def consecutive_stops(stops: DataFrame, cols) -> DataFrame:
-    """Each stop with the previous stop of its route (``prev``), by order then id."""
-    return previous_row(stops, "route_id", ["order", "id"], _stop_bucket(), ["id", *cols], "prev")
+    """Each distinct stop with the previous stop of its route (``prev``), by
+    order then id; replayed copies of a stop are dropped on the way."""
+    return previous_row(stops, "route_id", ["order", "id"], _stop_bucket(), ["id", *cols], "prev",
+                        copies_of="id")
 
 
 def route_distance_km(route_details: DataFrame) -> DataFrame:
     """Haversine length of each route along its usable stops in visiting order."""
-    stops = (distinct_stops(route_details, "route_id", "order", "latitude", "longitude")
+    stops = (route_details.select("id", "route_id", "order", "latitude", "longitude")
              .where(is_valid_point("latitude", "longitude")))
     pairs = consecutive_stops(stops, ["latitude", "longitude"])
     leg = F.when(F.col("prev").isNotNull(),
@@ -135,9 +137,8 @@ def route_distance_km(route_details: DataFrame) -> DataFrame:
 
 def route_schedule_conflicts(route_details: DataFrame) -> DataFrame:
     """Stops whose visit ends after the next stop of the route starts."""
-    stops = (distinct_stops(route_details, "route_id", "order", "visit_start", "visit_end")
-             .withColumn("__start", clock_seconds("visit_start"))
-             .withColumn("__end", clock_seconds("visit_end"))
+    stops = (route_details.select("id", "route_id", "order", clock_seconds("visit_start").alias("__start"),
+                                  clock_seconds("visit_end").alias("__end"))
              .where(F.col("__start").isNotNull()))
     pairs = consecutive_stops(stops, ["__end"])
     overlap = F.col("prev")["__end"] - F.col("__start")
@@ -205,10 +206,14 @@ def quarantine_route_details(route_details: DataFrame, routes: DataFrame, users:
                    .join(user_ids, "user_id", "left")
                    .select("route_id", F.lit(True).alias("__route"),
                            F.coalesce(F.col("__user"), F.lit(False)).alias("__owner")))
-    checked = (route_details.select("id", "route_id", "destination_id", "visit_start", "visit_end")
+    # Visit times are parsed once, before the joins; the reason filter sits
+    # above the outer joins and so reads the parsed columns.
+    checked = (route_details.select("id", "route_id", "destination_id",
+                                    clock_seconds("visit_start").alias("__start"),
+                                    clock_seconds("visit_end").alias("__end"))
                .join(known_dest, "destination_id", "left")
                .join(route_owner, "route_id", "left"))
-    start, end = clock_seconds("visit_start"), clock_seconds("visit_end")
+    start, end = F.col("__start"), F.col("__end")
     reason = (F.when(F.col("destination_id").isNull(), "null_destination")
                .when(F.col("__dest").isNull(), "unknown_destination")
                .when(F.col("__route").isNull(), "unknown_route")

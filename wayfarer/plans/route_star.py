@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.dates import day_start, duration_text, month_label, timestamp_text
+from wayfarer.functions.dates import clock_seconds, day_start, month_label, seconds_text, timestamp_text
 from wayfarer.operators.relational import constant_columns, with_group_count
 
 DESTINATION_COLUMNS = ["id", "name", "description", "open_time", "close_time",
@@ -34,11 +34,14 @@ def dim_routes(routes: DataFrame) -> DataFrame:
 def dim_route_details(route_details: DataFrame) -> DataFrame:
     """Every stored stop with its point, duration, position and visit times as
     ``D days HH:MM:SS`` text."""
-    return route_details.select(
+    secs = route_details.select(
+        "id", "longitude", "latitude", "duration", "order",
+        clock_seconds("visit_start").alias("__s"), clock_seconds("visit_end").alias("__e"))
+    return secs.select(
         "id", nan_to_null("longitude").alias("longitude"),
         nan_to_null("latitude").alias("latitude"), "duration", "order",
-        duration_text("visit_start").alias("visit_start"),
-        duration_text("visit_end").alias("visit_end"))
+        F.when(F.col("__s").isNotNull(), seconds_text("__s")).alias("visit_start"),
+        F.when(F.col("__e").isNotNull(), seconds_text("__e")).alias("visit_end"))
 
 
 def _date_parts(users: DataFrame):
