@@ -66,9 +66,12 @@ def clock_seconds(c) -> Column:
 def seconds_text(secs) -> Column:
     """Whole seconds as ``D days HH:MM:SS`` text; null stays null."""
     secs = _col(secs)
-    return F.format_string("%d days %02d:%02d:%02d", F.floor(secs / 86400).cast("bigint"),
-                           F.floor((secs % 86400) / 3600).cast("bigint"),
-                           F.floor((secs % 3600) / 60).cast("bigint"), (secs % 60).cast("bigint"))
+
+    def two(x):
+        return F.lpad(x.cast("string"), 2, "0")
+    return F.concat(F.floor(secs / 86400).cast("string"), F.lit(" days "),
+                    two(F.floor((secs % 86400) / 3600)), F.lit(":"),
+                    two(F.floor((secs % 3600) / 60)), F.lit(":"), two(secs % 60))
 
 
 def duration_text(c) -> Column:
