@@ -96,3 +96,23 @@ def wall_time_instant(c) -> Column:
     c = _col(c)
     return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
                             F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
+
+
+_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def parse_timestamp(c, strict: bool = True) -> Column:
+    """Text to a wall-clock ``timestamp_ntz``.
+
+    Strict parsing fails the query on a value that is not a date or
+    date-time; lenient parsing gives null instead.  Either way a value must
+    start with ``yyyy-MM-dd``, so a time of day or a bare number never turns
+    into a date.
+    """
+    c = _col(c)
+    shaped = c.rlike(_DATE_PREFIX)
+    if strict:
+        bad = F.raise_error(F.concat(F.lit("not a date or date-time: "), c))
+        return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).when(
+            shaped, c.cast("timestamp_ntz")).otherwise(bad.cast("timestamp_ntz"))
+    return F.when(shaped, c.try_cast("timestamp_ntz"))

@@ -11,10 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayfarer.functions.dates import timestamp_text
-
-_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-
+from wayfarer.functions.dates import parse_timestamp, timestamp_text
 
 def format_timestamps(df: DataFrame) -> DataFrame:
     """Every timestamp column as ``yyyy-MM-dd HH:mm:ss`` text, fraction cut."""
@@ -30,8 +27,7 @@ def parsed_datetime(c):
     A value must start with a valid ``yyyy-MM-dd`` and parse as a whole, so
     times of day (``08:00``) and bare numbers (``40115``) never qualify.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(_DATE_PREFIX), c.try_cast("timestamp_ntz"))
+    return parse_timestamp(c, strict=False)
 
 
 def datetime_text_columns(df: DataFrame, columns=None) -> list[str]:
@@ -73,3 +69,21 @@ def normalize_missing(df: DataFrame) -> DataFrame:
 def clean_table(df: DataFrame) -> DataFrame:
     """The whole cleaning pass on one table, in the jobs' order."""
     return normalize_missing(normalize_datetime_text(format_timestamps(df)))
+
+
+USERS_TIMESTAMPS_TEXT_SQL = """
+SELECT id, strftime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
+       strftime(updated_at, '%Y-%m-%d %H:%M:%S') AS updated_at,
+       strftime(deleted_at, '%Y-%m-%d %H:%M:%S') AS deleted_at
+FROM users
+"""
+
+# No text column of destinations holds only dates, so none is rewritten.
+DESTINATIONS_DATETIME_TEXT_SQL = "SELECT id, name, description, open_time, close_time FROM destinations"
+
+ROUTES_MISSING_FLOATS_SQL = """
+SELECT id, CASE WHEN isnan(start_longitude) THEN NULL ELSE start_longitude END AS start_longitude,
+       CASE WHEN isnan(start_latitude) THEN NULL ELSE start_latitude END AS start_latitude,
+       CASE WHEN isnan(price) THEN NULL ELSE price END AS price
+FROM routes
+"""

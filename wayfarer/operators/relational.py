@@ -72,7 +72,7 @@ def rows_in_use(lookup: DataFrame, lookup_key: str, bridge: DataFrame, bridge_ke
 
 def with_group_count(df: DataFrame, key: str, name: str, counted: str | None = None) -> DataFrame:
     """Put the number of rows (or of non-null ``counted`` values) sharing ``key``
-    on every row.
+    on every row; rows with a null key count as one group.
 
     Counted with a partial aggregate and joined back, rather than a window,
     so a key holding a large share of the rows is combined map-side and its
@@ -80,8 +80,10 @@ def with_group_count(df: DataFrame, key: str, name: str, counted: str | None = N
     whole in one task.
     """
     measure = F.count(F.lit(1)) if counted is None else F.count(F.col(counted))
-    counts = df.groupBy(key).agg(measure.alias(name))
-    return df.join(counts, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+    counts = df.groupBy(F.col(key).alias("__k")).agg(measure.alias(name))
+    # Null keys form one group, as in the grouping; the null-safe join keeps them.
+    return (df.join(counts, df[key].eqNullSafe(counts["__k"]), "left").drop("__k")
+              .withColumn(name, F.coalesce(F.col(name), F.lit(0))))
 
 
 def sort_nulls_last(df: DataFrame, key: str) -> DataFrame:

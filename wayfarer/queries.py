@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfarer.operators import cleaning
 from wayfarer.plans import activity, dashboard, estimates, jobs, models, network, places
 from wayfarer.plans import destination_star as ds
 from wayfarer.plans import quality_reports as qr
@@ -372,3 +373,20 @@ def stream_monthly_new_users(spark: SparkSession, base: str) -> DataFrame:
     updates = live.monthly_sign_ups(_table_stream(spark, base, "users"))
     live.run_available(live.start_changelog(updates, f"{root}/log", f"{root}/checkpoint"))
     return live.with_month_label(live.latest_values(spark, f"{root}/log", ["tahun", "month_no"]))
+
+
+# Cleaning steps shown on one table each ------------------------------------------
+
+def format_timestamps_text(spark: SparkSession, base: str) -> DataFrame:
+    users = _t(spark, base, "users").select("id", "created_at", "updated_at", "deleted_at")
+    return cleaning.format_timestamps(users)
+
+
+def normalize_datetime_text(spark: SparkSession, base: str) -> DataFrame:
+    d = _t(spark, base, "destinations").select("id", "name", "description", "open_time", "close_time")
+    return cleaning.normalize_datetime_text(d)
+
+
+def normalize_missing_floats(spark: SparkSession, base: str) -> DataFrame:
+    r = _t(spark, base, "routes").select("id", "start_longitude", "start_latitude", "price")
+    return cleaning.normalize_missing(r)
