@@ -58,16 +58,19 @@ def build_destination_star(s: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def refresh_destination_star(spark: SparkSession, sources: dict[str, DataFrame], warehouse: str,
-                             protected: tuple[str, ...] = ()) -> DataFrame:
+                             protected: tuple[str, ...] = (), consistent_read: bool = True) -> DataFrame:
     """Full refresh of the destination star into ``warehouse``.
 
     Writes the six tables, then the fact's null counts and duplicate count
     (``quality/destination_fact_null_counts`` and
     ``quality/destination_fact_duplicate_count``), which report but never
     fail the run.  Returns ``(table_name, row_count)`` of the six tables.
+    ``consistent_read=False`` skips the source snapshot, for sources that
+    are already an immutable staged copy.
     """
     require_columns({n: sources[n] for n in DESTINATION_SOURCES})
-    s = snapshot({n: sources[n] for n in DESTINATION_SOURCES})
+    picked = {n: sources[n] for n in DESTINATION_SOURCES}
+    s = snapshot(picked) if consistent_read else picked
     tables = build_destination_star(s)
     manifest = publish_tables(spark, tables, warehouse, protected=protected)
     fact = spark.read.parquet(table_location(warehouse, "destination_fact"))
@@ -88,14 +91,16 @@ def build_route_star(s: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def refresh_route_star(spark: SparkSession, sources: dict[str, DataFrame], warehouse: str,
-                       protected: tuple[str, ...] = ()) -> DataFrame:
+                       protected: tuple[str, ...] = (), consistent_read: bool = True) -> DataFrame:
     """Full refresh of the route star into ``warehouse``; returns the manifest.
 
     Its destination dimension is stored as ``dim_destinations``; when both
     refreshes share a warehouse, the last writer of that table wins.
+    ``consistent_read`` as for the destination refresh.
     """
     require_columns({n: sources[n] for n in ROUTE_SOURCES})
-    s = snapshot({n: sources[n] for n in ROUTE_SOURCES})
+    picked = {n: sources[n] for n in ROUTE_SOURCES}
+    s = snapshot(picked) if consistent_read else picked
     return publish_tables(spark, build_route_star(s), warehouse, protected=protected)
 
 
