@@ -360,3 +360,25 @@ SELECT d.id, d.route_id, d.destination_id,
 FROM route_details d
 WHERE reason IS NOT NULL
 """
+
+
+def visit_start_hours(route_details: DataFrame) -> DataFrame:
+    """Distinct stops per planned start hour (0 to 23, later hours wrap to the
+    next day's hour), with their summed and average planned duration, to plan
+    opening hours and staffing; stops without a readable start are left out."""
+    stops = (route_details.select("id", clock_seconds("visit_start").alias("__s"), "duration")
+             .where(F.col("__s").isNotNull()).distinct())
+    return (stops.groupBy((F.floor(F.col("__s") / 3600) % 24).cast("int").alias("start_hour"))
+                 .agg(F.count(F.lit(1)).alias("stops"), F.sum("duration").alias("total_duration"),
+                      F.avg("duration").alias("avg_duration")))
+
+
+VISIT_START_HOURS_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT id, {_SECONDS.format(c='visit_start')} AS secs, duration FROM route_details
+  WHERE visit_start IS NOT NULL
+)
+SELECT CAST((secs // 3600) % 24 AS INTEGER) AS start_hour, CAST(count(*) AS BIGINT) AS stops,
+       CAST(sum(duration) AS BIGINT) AS total_duration, avg(duration) AS avg_duration
+FROM s GROUP BY 1
+"""

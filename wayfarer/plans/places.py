@@ -360,3 +360,32 @@ WITH p AS (
 )
 SELECT id AS destination_id, CAST(rk AS INTEGER) AS rank, neighbor_id, distance_km FROM r WHERE rk <= 5
 """
+
+
+# Entry-price bands in currency units: (label, lowest price in the band).
+PRICE_BANDS = (("free", 0), ("under_10k", 1), ("10k_to_50k", 10_000), ("50k_and_more", 50_000))
+
+
+def destination_price_bands(destinations: DataFrame, categories: DataFrame) -> DataFrame:
+    """Destinations per category and entry-price band, free entry and unknown
+    prices included; a null or unknown category is its own group."""
+    price = F.col("entry_price")
+    band = F.lit("unknown")
+    for label, low in PRICE_BANDS:
+        band = F.when(price >= low, F.lit(label)).otherwise(band)
+    counts = (destinations.groupBy("category_id", band.alias("price_band"))
+              .agg(F.count(F.lit(1)).alias("destinations")))
+    cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category"))
+    return (counts.join(cats, "category_id", "left")
+            .select("category_id", "category", "price_band", "destinations"))
+
+
+DESTINATION_PRICE_BANDS_SQL = """
+SELECT d.category_id, c.name AS category,
+       CASE WHEN d.entry_price >= 50000 THEN '50k_and_more' WHEN d.entry_price >= 10000 THEN '10k_to_50k'
+            WHEN d.entry_price >= 1 THEN 'under_10k' WHEN d.entry_price >= 0 THEN 'free' ELSE 'unknown' END
+         AS price_band,
+       CAST(count(*) AS BIGINT) AS destinations
+FROM destinations d LEFT JOIN categories c ON c.id = d.category_id
+GROUP BY 1, 2, 3
+"""

@@ -390,3 +390,13 @@ def normalize_datetime_text(spark: SparkSession, base: str) -> DataFrame:
 def normalize_missing_floats(spark: SparkSession, base: str) -> DataFrame:
     r = _t(spark, base, "routes").select("id", "start_longitude", "start_latitude", "price")
     return cleaning.normalize_missing(r)
+
+
+# Further analyses -----------------------------------------------------------------
+
+def destination_price_bands(spark: SparkSession, base: str) -> DataFrame:
+    return places.destination_price_bands(_t(spark, base, "destinations"), _t(spark, base, "categories"))
+
+
+def visit_start_hours(spark: SparkSession, base: str) -> DataFrame:
+    return activity.visit_start_hours(_t(spark, base, "route_details"))

@@ -23,6 +23,21 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes: many
+# initial shuffle partitions that adaptive execution coalesces to the
+# advisory size, splits of skewed partitions beyond a few times the median,
+# and scan splits sized to keep each task's input well inside memory.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "wayfarer",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the package defaults.
