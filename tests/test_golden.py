@@ -100,7 +100,7 @@ def test_visit_time_text(spark):
     assert got[2] == (None, None, None)
 
 
-def test_cleaning(spark, monkeypatch):
+def test_cleaning(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         df = _df(spark, [(1, dt.datetime(2024, 5, 1, 1, 2, 3, 999000)), (2, dt.datetime(2024, 3, 10, 2, 30))],

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import parse_timestamp
 from wayfarer.operators.relational import (constant_columns, drop_columns, equality_flag,
@@ -60,4 +59,3 @@ def test_parse_timestamp(spark):
     assert [r[0] for r in bad.select(parse_timestamp("s", strict=False)).collect()] == [None, None, None]
     with pytest.raises(Exception):
         bad.select(parse_timestamp("s")).collect()
-    assert F is not None

@@ -91,3 +91,33 @@ def require_columns(sources: dict[str, DataFrame]) -> None:
     if problems:
         listed = ", ".join(f"{t}.{c} ({p}{': ' + f if f else ''})" for t, c, p, f in problems)
         raise SchemaError(f"source tables do not match their required columns: {listed}")
+
+
+def _schema_problems_sql() -> str:
+    accepts = {
+        KEY: ("TINYINT", "SMALLINT", "INTEGER", "BIGINT", "VARCHAR"),
+        TEXT: ("VARCHAR",),
+        INTEGER: ("TINYINT", "SMALLINT", "INTEGER", "BIGINT"),
+        DOUBLE: ("FLOAT", "DOUBLE"),
+        TIMESTAMP: ("TIMESTAMP", "TIMESTAMP WITH TIME ZONE"),
+    }
+    spark_names = {"TINYINT": "tinyint", "SMALLINT": "smallint", "INTEGER": "int", "BIGINT": "bigint",
+                   "VARCHAR": "string", "FLOAT": "float", "DOUBLE": "double", "BOOLEAN": "boolean",
+                   "DATE": "date", "TIMESTAMP": "timestamp_ntz", "TIMESTAMP WITH TIME ZONE": "timestamp"}
+    req = ",\n    ".join(f"('{t}', '{c}', '{k}')" for t, cols in REQUIRED_COLUMNS.items() for c, k in cols)
+    ok = " OR ".join(f"(r.kind = '{k}' AND c.data_type IN ({', '.join(repr(x) for x in v)}))"
+                     for k, v in accepts.items())
+    names = " ".join(f"WHEN '{d}' THEN '{s}'" for d, s in spark_names.items())
+    return f"""
+WITH req(table_name, column_name, kind) AS (VALUES
+    {req}
+), c AS (SELECT table_name, column_name, data_type FROM information_schema.columns)
+SELECT r.table_name, r.column_name,
+       CASE WHEN c.column_name IS NULL THEN 'missing' ELSE 'type' END AS problem,
+       CASE c.data_type {names} ELSE lower(c.data_type) END AS found_type
+FROM req r LEFT JOIN c ON c.table_name = r.table_name AND c.column_name = r.column_name
+WHERE c.column_name IS NULL OR NOT ({ok})
+"""
+
+
+SOURCE_SCHEMA_PROBLEMS_SQL = _schema_problems_sql()
