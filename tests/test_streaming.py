@@ -40,3 +40,15 @@ def test_hourly_counts_take_late_rows(spark, tmp_path):
                  for r in live.latest_values(spark, log, ["window_start", "destination_id"]).collect())
     assert got == [(dt.datetime(2023, 12, 28, 10), 5, 1), (dt.datetime(2024, 1, 1, 10), 0, 1),
                    (dt.datetime(2024, 1, 1, 10), 5, 3)]
+
+
+def test_hourly_counts_with_watermark_run(spark, tmp_path):
+    src, log, ckpt = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    t = dt.datetime(2024, 1, 1, 10, 15)
+    _drop(spark, src, [(1, 1, 5, t), (1, 1, 5, t), (2, 1, 5, t + dt.timedelta(hours=1))])
+    schema = spark.read.parquet(src).schema
+    live.run_available(live.start_changelog(
+        live.hourly_stop_counts(live.parquet_stream(spark, src, schema), watermark="7 days"), log, ckpt))
+    got = sorted((r["window_start"], r["stops"]) for r in
+                 live.latest_values(spark, log, ["window_start", "destination_id"]).collect())
+    assert got == [(dt.datetime(2024, 1, 1, 10), 1), (dt.datetime(2024, 1, 1, 11), 1)]

@@ -25,6 +25,11 @@ from wayfarer.functions.geo import haversine_km
 from wayfarer.operators.ranking import top_k_with_ties
 from wayfarer.session import checkpoint_root
 
+# How much finer than the overall point spacing the first grid is, and the
+# finest cube edge (as a chord of the unit sphere, about 0.4 m on Earth).
+START_FINER = 64
+MIN_CELL = 2.0 ** -24
+
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 
@@ -51,7 +56,10 @@ def nearest_neighbors(points: DataFrame, k: int = 5) -> DataFrame:
     n, extent = stats["n"], stats["extent"] or 0.0
     if n == 0:
         return spark.createDataFrame([], "id bigint, rank int, neighbor_id bigint, distance_km double")
-    guess = max(extent * math.sqrt(k / n), 1e-6)
+    # The spread of all points over-estimates the spacing in dense places, so
+    # the search starts well below it; each point is answered at about its
+    # own local spacing, where its 27 cubes hold a few dozen candidates.
+    guess = max(extent * math.sqrt(k / n) / START_FINER, MIN_CELL)
     c = 2.0 ** math.floor(math.log2(guess))
 
     # Candidates: per exact location, the k + 1 smallest ids.

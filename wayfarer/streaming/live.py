@@ -79,15 +79,23 @@ def latest_values(spark: SparkSession, changelog: str, keys) -> DataFrame:
     return latest.select(*keys, *[F.col("__v")[c].alias(c) for c in values])
 
 
-def hourly_stop_counts(route_details: DataFrame) -> DataFrame:
+def hourly_stop_counts(route_details: DataFrame, watermark: str | None = None) -> DataFrame:
     """Distinct stops per hour of creation and destination, late rows included.
 
-    Replays are dropped by id first; no watermark is set, so a row arriving
-    days late still updates its hour.
+    Replays are dropped by id first.  Without ``watermark`` nothing is ever
+    forgotten, so a row arriving however late still updates its hour and a
+    replay however late is still dropped; state grows with the ids and
+    hours seen.  With ``watermark`` (say ``"7 days"``, beyond the latest
+    arrival expected) ids and hours older than that are evicted, which
+    bounds state; rows later than the watermark are then not counted.
     """
-    return (route_details.dropDuplicates(["id"])
-            .groupBy(hour_start("created_at").alias("window_start"), "destination_id")
-            .agg(F.count(F.lit(1)).alias("stops")))
+    if watermark is None:
+        unique = route_details.dropDuplicates(["id"])
+    else:
+        unique = (route_details.withColumn("__event", wall_time_instant("created_at"))
+                  .withWatermark("__event", watermark).dropDuplicatesWithinWatermark(["id"]))
+    return (unique.groupBy(hour_start("created_at").alias("window_start"), "destination_id")
+                  .agg(F.count(F.lit(1)).alias("stops")))
 
 
 def monthly_sign_ups(users: DataFrame) -> DataFrame:
