@@ -4,7 +4,7 @@ Points become unit vectors; the great-circle distance grows with the chord
 between them.  Space is cut into cubes of edge ``c``: any point outside the
 27 cubes around a query is more than ``c`` away (in chord), so a query whose
 k-th candidate inside those cubes lies within ``c`` is answered exactly.
-Queries start on a fine grid and move to a grid twice as coarse only while
+Queries start on a fine grid and move to a coarser grid only while
 unanswered; the coarsest grid holds the whole sphere, so every query ends
 exact.
 
@@ -29,6 +29,9 @@ from wayfarer.session import checkpoint_root
 # finest cube edge (as a chord of the unit sphere, about 0.4 m on Earth).
 START_FINER = 64
 MIN_CELL = 2.0 ** -24
+# Cube edge growth between levels: fewer levels against a few more
+# candidates for the queries answered at each level.
+GROWTH = 4.0
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
@@ -101,7 +104,7 @@ def nearest_neighbors(points: DataFrame, k: int = 5) -> DataFrame:
         pending = pending.join(done.select("id"), "id", "left_anti").checkpoint(eager=True)
         if pending.limit(1).count() == 0:
             break
-        c *= 2.0
+        c *= GROWTH
     out = answers[0]
     for a in answers[1:]:
         out = out.unionByName(a)
