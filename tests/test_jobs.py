@@ -81,3 +81,17 @@ def test_incremental_users_equal_full_rebuild(spark, sf_small, tmp_path):
     jobs.merge_changed_users(spark, users, state)
     final = jobs.merge_changed_users(spark, users, state)  # a repeated run does no harm
     assert _rows(final) == _rows(dim_users(users))
+
+
+def test_cleaning_pass_writes_clean_tables(spark, sf_small, tmp_path):
+    sources = read_tables(spark, sf_small, ["routes", "destinations"])
+    manifest = dict(_rows(jobs.clean_sources(spark, sources, str(tmp_path / "clean"))))
+    assert manifest == {"routes": sources["routes"].count(), "destinations": sources["destinations"].count()}
+    routes = spark.read.parquet(str(tmp_path / "clean" / "routes"))
+    assert dict(routes.dtypes)["created_at"] == "string"
+    assert routes.where(F.isnan("price")).count() == 0
+    nan_before = sources["routes"].where(F.isnan("price")).count()
+    null_before = sources["routes"].where(F.col("price").isNull()).count()
+    assert routes.where(F.col("price").isNull()).count() == nan_before + null_before
+    dest = spark.read.parquet(str(tmp_path / "clean" / "destinations"))
+    assert _rows(dest.select("open_time")) == _rows(sources["destinations"].select("open_time"))

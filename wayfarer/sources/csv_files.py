@@ -38,11 +38,17 @@ def read_latin1_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
                        for c in df.columns])
 
 
-def write_utf8_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header, replacing earlier output; nulls as empty fields."""
-    (df.write.mode("overwrite").options(**_TEXT_EXACT)
-       .option("encoding", "UTF-8").option("emptyValue", "").option("nullValue", "")
-       .csv(path))
+def write_utf8_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """UTF-8 CSV with a header, replacing earlier output; nulls as empty fields.
+
+    The output is a folder of part files written in parallel; ``single_file``
+    funnels all rows through one task to get one file, so keep it for small
+    hand-offs.
+    """
+    out = df.coalesce(1) if single_file else df
+    (out.write.mode("overwrite").options(**_TEXT_EXACT)
+        .option("encoding", "UTF-8").option("emptyValue", "").option("nullValue", "")
+        .csv(path))
 
 
 def read_utf8_csv(spark: SparkSession, path: str) -> DataFrame:
