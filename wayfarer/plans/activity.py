@@ -382,3 +382,27 @@ SELECT CAST((secs // 3600) % 24 AS INTEGER) AS start_hour, CAST(count(*) AS BIGI
        CAST(sum(duration) AS BIGINT) AS total_duration, avg(duration) AS avg_duration
 FROM s GROUP BY 1
 """
+
+
+def visit_start_heatmap(route_details: DataFrame, routes: DataFrame) -> DataFrame:
+    """Distinct planned stops by weekday of the route's creation (1 = Sunday
+    to 7 = Saturday) and planned start hour (0 to 23), for staffing by day
+    and hour; stops of unknown routes or without a readable start are left out."""
+    stops = (route_details.select("id", "route_id", clock_seconds("visit_start").alias("__s"))
+             .where(F.col("__s").isNotNull()).distinct())
+    made = routes.select(F.col("id").alias("route_id"), F.dayofweek("created_at").alias("weekday"))
+    return (stops.join(made, "route_id")
+                 .groupBy("weekday", (F.floor(F.col("__s") / 3600) % 24).cast("int").alias("start_hour"))
+                 .agg(F.count(F.lit(1)).alias("stops")))
+
+
+VISIT_START_HEATMAP_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT id, route_id, {_SECONDS.format(c='visit_start')} AS secs FROM route_details
+  WHERE visit_start IS NOT NULL
+)
+SELECT CAST(dayofweek(r.created_at) + 1 AS INTEGER) AS weekday, CAST((s.secs // 3600) % 24 AS INTEGER) AS start_hour,
+       CAST(count(*) AS BIGINT) AS stops
+FROM s JOIN routes r ON r.id = s.route_id
+GROUP BY 1, 2
+"""

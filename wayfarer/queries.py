@@ -400,3 +400,7 @@ def destination_price_bands(spark: SparkSession, base: str) -> DataFrame:
 
 def visit_start_hours(spark: SparkSession, base: str) -> DataFrame:
     return activity.visit_start_hours(_t(spark, base, "route_details"))
+
+
+def visit_start_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    return activity.visit_start_heatmap(_t(spark, base, "route_details"), _t(spark, base, "routes"))
