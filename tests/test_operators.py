@@ -159,3 +159,12 @@ def test_duplicate_destination_names(spark):
     expected = sorted((i, sum(1 for v in keys.values() if v == k)) for i, k in keys.items()
                       if sum(1 for v in keys.values() if v == k) > 1)
     assert got == expected == [(1, 4), (2, 4), (3, 4), (6, 4)]
+
+
+def test_email_key_trims_unicode_blanks(spark):
+    from wayfarer.plans.activity import duplicate_user_emails
+    # Made-up addresses for the test.
+    users = spark.createDataFrame([(1, "Ana@Mail.example"), (2, "\u00a0ana@mail.example "), (3, "an a@mail.example"),
+                                   (4, None), (5, "\tANA@MAIL.EXAMPLE")], "id bigint, email string")
+    got = sorted((r["user_id"], r["email_key"], r["group_size"]) for r in duplicate_user_emails(users).collect())
+    assert got == [(1, "ana@mail.example", 3), (2, "ana@mail.example", 3), (5, "ana@mail.example", 3)]

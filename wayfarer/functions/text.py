@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 
 
 def email_key(c) -> Column:
-    """Email without edge white space, lower-cased; inner characters kept."""
+    """Email without edge white space (any Unicode white space, the no-break
+    space included), lower-cased; inner characters kept."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def _name_key_value(text: str | None) -> str | None:

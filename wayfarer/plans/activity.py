@@ -343,7 +343,8 @@ FROM g GROUP BY user_id, sid
 """
 
 DUPLICATE_USER_EMAILS_SQL = """
-WITH k AS (SELECT id, lower(trim(email, ' \t\n\r\x0b\x0c')) AS email_key FROM users WHERE email IS NOT NULL),
+WITH k AS (SELECT id, lower(trim(email, ' \t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000')) AS email_key
+           FROM users WHERE email IS NOT NULL),
 g AS (SELECT email_key, count(*) AS n FROM k GROUP BY email_key HAVING count(*) >= 2)
 SELECT k.email_key, k.id AS user_id, CAST(g.n AS BIGINT) AS group_size FROM k JOIN g USING (email_key)
 """
