@@ -10,12 +10,20 @@ executor is lost.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.session import checkpoint_root
 
 
+# Steps planned between checkpoints, and the most steps run between two
+# convergence checks.
+PLAN_STEPS = 40
+MAX_BLOCK = 400
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -105,16 +113,28 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return full.select("node", (F.col("y") / F.lit(total)).alias("r"))
 
     y = spark.createDataFrame([], "node bigint, y double")
-    for _ in range(0, max_iter, check_every):
+    steps, block, last = 0, check_every, None
+    while steps < max_iter:
         cur = y
-        for _ in range(check_every - 1):
+        for i in range(1, block):
             cur = step(cur)
+            if i % PLAN_STEPS == 0:
+                cur = _checkpointed(cur)
         before = _checkpointed(cur)
         after = _checkpointed(step(before))
+        steps += block
         r_before, r_after = normalised(before), normalised(after)
         change = (r_after.join(r_before.select("node", F.col("r").alias("r_prev")), "node")
                   .agg(F.sum(F.abs(F.col("r") - F.col("r_prev")))).first()[0])
         y = after
         if change < tol:
             return r_after.select("node", F.col("r").alias("pagerank"))
+        # The change shrinks geometrically; from its observed rate, run about
+        # as many steps as still needed before checking again.
+        block = check_every
+        if last is not None and 0 < change < last[0]:
+            rate = (change / last[0]) ** (1.0 / (steps - last[1]))
+            if 0 < rate < 1:
+                block = max(2, min(MAX_BLOCK, math.ceil(math.log(tol / change) / math.log(rate)) + 1))
+        last = (change, steps)
     raise RuntimeError("pagerank did not converge")
