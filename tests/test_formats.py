@@ -35,8 +35,15 @@ def test_json_round_trip(spark, tmp_path):
     assert [tuple(r) for r in back.orderBy("id").collect()] == [
         (1, None, "08:00:00", "2024-05-01 01:02:03", None), (1, None, "08:00:00", "2024-05-01 01:02:03", None),
         (2, 1.25, None, None, "2024-01-01 00:00:00")]
-    line = open([os.path.join(tmp_path / "r1", f) for f in os.listdir(tmp_path / "r1")
-                 if f.endswith(".json") and os.path.getsize(os.path.join(tmp_path / "r1", f))][0]).readline()
-    assert '"deleted_at":null' in line or '"created_at":null' in line or '"x":null' in line
+    lines = [line for f in sorted(os.listdir(tmp_path / "r1")) if f.endswith(".json")
+             for line in open(os.path.join(tmp_path / "r1", f)) if line.strip()]
+    assert len(lines) == 3
+    by_id = {}
+    for line in lines:
+        by_id.setdefault(line.split(",")[0], []).append(line)
+    first = by_id['{"id":1'][0]
+    assert '"x":null' in first and '"deleted_at":null' in first
+    assert '"created_at":"2024-05-01 01:02:03"' in first
+    assert '"visit":null' in by_id['{"id":2'][0] and '"created_at":null' in by_id['{"id":2'][0]
     again = round_trip(spark, back, str(tmp_path / "r2"))
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, back.collect()), key=str)

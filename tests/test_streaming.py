@@ -52,3 +52,19 @@ def test_hourly_counts_with_watermark_run(spark, tmp_path):
     got = sorted((r["window_start"], r["stops"]) for r in
                  live.latest_values(spark, log, ["window_start", "destination_id"]).collect())
     assert got == [(dt.datetime(2024, 1, 1, 10), 1), (dt.datetime(2024, 1, 1, 11), 1)]
+
+
+def test_monthly_sign_ups_take_late_users(spark, tmp_path):
+    src, log, ckpt = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    schema = "id bigint, created_at timestamp_ntz"
+    spark.createDataFrame([(1, dt.datetime(2024, 5, 2)), (2, dt.datetime(2024, 6, 1)), (3, None)], schema) \
+        .write.mode("append").parquet(src)
+    read_schema = spark.read.parquet(src).schema
+    live.run_available(live.start_changelog(
+        live.monthly_sign_ups(live.parquet_stream(spark, src, read_schema)), log, ckpt))
+    # a user row arriving long after its month, after a restart
+    spark.createDataFrame([(4, dt.datetime(2024, 5, 30))], schema).write.mode("append").parquet(src)
+    live.run_available(live.start_changelog(
+        live.monthly_sign_ups(live.parquet_stream(spark, src, read_schema)), log, ckpt))
+    got = sorted(map(tuple, live.with_month_label(live.latest_values(spark, log, ["tahun", "month_no"])).collect()))
+    assert got == [(2024, 5, "Mei", 2), (2024, 6, "Jun", 1)]
