@@ -67,8 +67,12 @@ def test_staging_validates_before_writing(spark, sf_small, tmp_path):
     assert not os.path.exists(target)
     manifest = dict(_rows(staging.stage_sources(spark, sources, target)))
     assert manifest["route_details"] == sources["route_details"].count()
-    staged = spark.read.parquet(f"{target}/route_details")
-    assert staged.schema == sources["route_details"].schema
+    for name in ("route_details", "routes", "destinations"):
+        staged = spark.read.parquet(f"{target}/{name}")
+        assert staged.schema == sources[name].schema
+        # equal as multisets of rows, replays, NaN and nulls included
+        assert staged.exceptAll(sources[name]).count() == 0
+        assert sources[name].exceptAll(staged).count() == 0
 
 
 def test_incremental_users_equal_full_rebuild(spark, sf_small, tmp_path):
