@@ -31,89 +31,117 @@ def _t(spark, base, name):
 # Destination star -----------------------------------------------------------
 
 def dim_facilities(spark: SparkSession, base: str) -> DataFrame:
+    """Facilities used by at least one destination link, each once: id, name, url."""
     return ds.dim_facilities(_t(spark, base, "destination_facilities"), _t(spark, base, "facilities"))
 
 
 def dim_address(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses with province, city and subdistrict ids replaced by names."""
     t = read_tables(spark, base, ["destination_addresses", "provinces", "cities", "subdistricts"])
     return ds.dim_address(**t)
 
 
 def dim_destinations(spark: SparkSession, base: str) -> DataFrame:
+    """Every destination without `category_id` and the audit columns."""
     return ds.dim_destinations(_t(spark, base, "destinations"))
 
 
 def dim_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Every category without `url` and the audit columns."""
     return ds.dim_categories(_t(spark, base, "categories"))
 
 
 def dim_medias(spark: SparkSession, base: str) -> DataFrame:
+    """Every media item without `destination_id` and the audit columns."""
     return ds.dim_medias(_t(spark, base, "destination_media"))
 
 
 def destination_fact(spark: SparkSession, base: str) -> DataFrame:
+    """The destination fact: distinct rows, sorted by `destinations_id`."""
     return ds.destination_fact(**read_tables(spark, base, _FACT_SOURCES))
 
 
 # Route star -----------------------------------------------------------------
 
 def dim_destinations_routes(spark: SparkSession, base: str) -> DataFrame:
+    """The route refresh's destination dimension: exactly nine listed columns."""
     return rs.dim_destinations_routes(_t(spark, base, "destinations"))
 
 
 def dim_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Every route: id, name, start point and price, NaN stored as null."""
     return rs.dim_routes(_t(spark, base, "routes"))
 
 
 def dim_route_details(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored stop with its point, duration, position and visit times as `D days HH:MM:SS`
+    text.
+    """
     return rs.dim_route_details(_t(spark, base, "route_details"))
 
 
 def dim_users(spark: SparkSession, base: str) -> DataFrame:
+    """Users with sign-up year, Indonesian month label, day and date at midnight."""
     return rs.dim_users(_t(spark, base, "users"))
 
 
 def dim_users_text_dates(spark: SparkSession, base: str) -> DataFrame:
+    """The hourly job's user dimension: the full sign-up time kept, as text."""
     return rs.dim_users_text_dates(_t(spark, base, "users"))
 
 
 def routes_fact(spark: SparkSession, base: str) -> DataFrame:
+    """One row per matched stored stop, with constant measures and the route's count of matched
+    stops as `total_destination`.
+    """
     return rs.routes_fact(**read_tables(spark, base, _ROUTE_SOURCES))
 
 
 # Dashboard ------------------------------------------------------------------
 
 def total_users(spark: SparkSession, base: str) -> DataFrame:
+    """Tile: every users row, soft-deleted and undated ones included."""
     return dashboard.total_users(_t(spark, base, "users"))
 
 
 def total_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Tile: every routes row."""
     return dashboard.total_routes(_t(spark, base, "routes"))
 
 
 def total_destinations(spark: SparkSession, base: str) -> DataFrame:
+    """Tile: every destinations row."""
     return dashboard.total_destinations(_t(spark, base, "destinations"))
 
 
 def total_video_content(spark: SparkSession, base: str) -> DataFrame:
+    """Tile: distinct media items of type exactly 'video' that the fact holds, i.e. belonging to a
+    destination with a known category.
+    """
     t = read_tables(spark, base, ["destinations", "categories", "destination_media"])
     return dashboard.total_video_content(**t)
 
 
 def destinations_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Chart: distinct fact destinations per category, with the category name."""
     t = read_tables(spark, base, ["destinations", "categories", "destination_media"])
     return dashboard.destinations_by_category(**t)
 
 
 def user_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Table: each route with a matched stop, its owner's name, its name, price and matched stop
+    count (replayed stops counted as stored).
+    """
     return dashboard.user_routes(**read_tables(spark, base, _ROUTE_SOURCES))
 
 
 def monthly_new_users(spark: SparkSession, base: str) -> DataFrame:
+    """Chart: sign-ups per calendar month present; undated users left out."""
     return dashboard.monthly_new_users(_t(spark, base, "users"))
 
 
 def monthly_total_users(spark: SparkSession, base: str) -> DataFrame:
+    """Chart: sign-ups per month and the running total up to each month."""
     return dashboard.monthly_total_users(_t(spark, base, "users"))
 
 
@@ -122,142 +150,180 @@ def monthly_total_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def destination_fact_null_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Missing values per column of the destination fact."""
     return qr.destination_fact_null_counts(**read_tables(spark, base, _FACT_SOURCES))
 
 
 def destination_fact_duplicate_count(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the destination fact equal to an earlier row (0 when healthy)."""
     return qr.destination_fact_duplicate_count(**read_tables(spark, base, _FACT_SOURCES))
 
 
 def source_null_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Row, null and NaN counts of every column of every source, one scan per table."""
     return qr.source_null_profile(read_tables(spark, base, SOURCE_TABLES))
 
 
 def source_duplicate_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Fully repeated rows and repeated ids of every source."""
     return qr.source_duplicate_profile(read_tables(spark, base, SOURCE_TABLES))
 
 
 def orphan_reference_report(spark: SparkSession, base: str) -> DataFrame:
+    """Null and dangling values of every reference between source tables."""
     return qr.orphan_reference_report(read_tables(spark, base, SOURCE_TABLES))
 
 
 def soft_deleted_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Stored and soft-deleted rows of every table with a `deleted_at` column."""
     return qr.soft_deleted_counts(read_tables(spark, base, AUDITED_TABLES))
 
 
 def validate_source_schemas(spark: SparkSession, base: str) -> DataFrame:
+    """One row per required column that is missing or has an incompatible type."""
     return schemas.validate_sources(spark, read_tables(spark, base, SOURCE_TABLES))
 
 
 # Destination analyses -------------------------------------------------------------
 
 def top_destinations_by_stops(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty destinations with most planned stops, ties kept."""
     return places.top_destinations_by_stops(_t(spark, base, "route_details"), _t(spark, base, "destinations"))
 
 
 def rank_destinations_in_province(spark: SparkSession, base: str) -> DataFrame:
+    """Per province, the five destinations with most planned stops, ties kept."""
     t = read_tables(spark, base, ["route_details", "destinations", "destination_addresses", "provinces"])
     return places.rank_destinations_in_province(**t)
 
 
 def destination_profile(spark: SparkSession, base: str) -> DataFrame:
+    """One denormalised row per destination for its detail page."""
     t = read_tables(spark, base, ["destinations", "categories", "destination_addresses", "provinces",
                                   "destination_facilities", "facilities", "destination_media"])
     return places.destination_profile(**t)
 
 
 def monthly_stops_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct stops of known destinations per month of the stop and category."""
     t = read_tables(spark, base, ["route_details", "destinations", "categories"])
     return places.monthly_stops_by_category(**t)
 
 
 def destination_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Stops per destination and month, with the previous calendar month's stops (0 when none) and
+    the change.
+    """
     return places.destination_monthly_trend(_t(spark, base, "route_details"), _t(spark, base, "destinations"))
 
 
 def revenue_per_destination(spark: SparkSession, base: str) -> DataFrame:
+    """Entry price times visit count, once per destination."""
     return places.revenue_per_destination(_t(spark, base, "destinations"))
 
 
 def revenue_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Destinations and summed revenue per category id, null and unknown included."""
     return places.revenue_by_category(_t(spark, base, "destinations"), _t(spark, base, "categories"))
 
 
 def destinations_by_province(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct known destinations with an address in each province."""
     t = read_tables(spark, base, ["destinations", "destination_addresses", "provinces"])
     return places.destinations_by_province(**t)
 
 
 def facility_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per facility: distinct known destinations linked to it and their share of all destinations
+    (a scalar subquery supplies the total).
+    """
     t = read_tables(spark, base, ["facilities", "destination_facilities", "destinations"])
     return places.facility_coverage(**t)
 
 
 def media_counts_per_destination(spark: SparkSession, base: str) -> DataFrame:
+    """Image, video and other media items of each destination (exact type match)."""
     return places.media_counts_per_destination(_t(spark, base, "destinations"),
                                                _t(spark, base, "destination_media"))
 
 
 def destinations_absent_from_fact(spark: SparkSession, base: str) -> DataFrame:
+    """Destinations the destination fact leaves out, with the first reason."""
     t = read_tables(spark, base, ["destinations", "categories", "destination_media"])
     return places.destinations_absent_from_fact(**t)
 
 
 def duplicate_destination_names(spark: SparkSession, base: str) -> DataFrame:
+    """Destinations sharing a name once case, accents and white space are ignored."""
     return activity.duplicate_destination_names(_t(spark, base, "destinations"))
 
 
 # User and route analyses ------------------------------------------------------------
 
 def user_route_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: routes made, distinct stops on them, summed price, first route time."""
     return activity.user_route_summary(**read_tables(spark, base, ["users", "routes", "route_details"]))
 
 
 def monthly_new_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Routes created per month, and how many of them have at least one stop."""
     return activity.monthly_new_routes(_t(spark, base, "routes"), _t(spark, base, "route_details"))
 
 
 def users_by_region_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """User counts per (province, gender), per province, and in total, as typed."""
     return activity.users_by_region_rollup(_t(spark, base, "users"))
 
 
 def users_without_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Users no routes row points at."""
     return activity.users_without_routes(_t(spark, base, "users"), _t(spark, base, "routes"))
 
 
 def route_itinerary(spark: SparkSession, base: str) -> DataFrame:
+    """Each route with a stop: its stop count and destination names in visiting order."""
     return activity.route_itinerary(**read_tables(spark, base, ["routes", "route_details", "destinations"]))
 
 
 def route_entry_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Per route: its price beside the summed entry prices of its known stops."""
     return activity.route_entry_cost(**read_tables(spark, base, ["routes", "route_details", "destinations"]))
 
 
 def route_stop_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per route: distinct stops, distinct known destinations, summed duration."""
     return activity.route_stop_stats(**read_tables(spark, base, ["routes", "route_details", "destinations"]))
 
 
 def route_distance_km(spark: SparkSession, base: str) -> DataFrame:
+    """Haversine length of each route along its usable stops in visiting order."""
     return activity.route_distance_km(_t(spark, base, "route_details"))
 
 
 def route_schedule_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Stops whose visit ends after the next stop of the route starts."""
     return activity.route_schedule_conflicts(_t(spark, base, "route_details"))
 
 
 def user_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly sign-up cohorts and their users active k months later."""
     return activity.user_cohort_retention(_t(spark, base, "users"), _t(spark, base, "routes"))
 
 
 def route_planning_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Bursts of route creation per user with gaps of at most thirty minutes."""
     return activity.route_planning_sessions(_t(spark, base, "routes"))
 
 
 def duplicate_user_emails(spark: SparkSession, base: str) -> DataFrame:
+    """Users sharing an email once case and edge blanks are ignored."""
     return activity.duplicate_user_emails(_t(spark, base, "users"))
 
 
 def quarantine_route_details(spark: SparkSession, base: str) -> DataFrame:
+    """Stops that cannot enter the route fact, or whose visit ends before it starts, each with its
+    first reason, written to a table.
+    """
     t = read_tables(spark, base, ["route_details", "routes", "users", "destinations"])
     return activity.quarantine_route_details(**t)
 
@@ -275,22 +341,31 @@ def refresh_destination_star(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refresh_route_star(spark: SparkSession, base: str) -> DataFrame:
+    """Full refresh of the route star (five tables); returns the manifest."""
     sources = read_tables(spark, base, jobs.ROUTE_SOURCES)
     return jobs.refresh_route_star(spark, sources, scratch_path(spark, "warehouse"),
                                    protected=(base,))
 
 
 def stage_source_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Validate every source, then stage each unchanged as Parquet; returns the staged row counts.
+    """
     return staging.stage_sources(spark, read_tables(spark, base, SOURCE_TABLES),
                                  scratch_path(spark, "staging"), protected=(base,))
 
 
 def clean_source_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaning pass over every source (timestamps to text, all-date text columns normalised,
+    NaN to null), written out; returns row counts.
+    """
     return jobs.clean_sources(spark, read_tables(spark, base, SOURCE_TABLES),
                               scratch_path(spark, "cleaned"))
 
 
 def export_import_json_records(spark: SparkSession, base: str) -> DataFrame:
+    """Route stops handed between stages as JSON Lines and read back: timestamps as second-
+    precision text, NaN and missing values as null.
+    """
     return json_records.round_trip(spark, _t(spark, base, "route_details"),
                                    scratch_path(spark, "records"))
 
@@ -305,43 +380,57 @@ def quarantine_route_details_table(spark: SparkSession, base: str) -> DataFrame:
 # Estimates --------------------------------------------------------------------
 
 def approx_distinct_planners_per_destination(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct users who planned each destination (HyperLogLog++)."""
     return estimates.approx_distinct_planners_per_destination(_t(spark, base, "route_details"),
                                                               _t(spark, base, "routes"))
 
 
 def route_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate price deciles and quartiles of routes (Greenwald-Khanna)."""
     return estimates.route_price_quantiles(_t(spark, base, "routes"))
 
 
 # Destination network ----------------------------------------------------------
 
 def destination_transition_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    """PageRank of destinations in the graph of moves between consecutive stops."""
     return network.destination_transition_pagerank(_t(spark, base, "route_details"),
                                                    _t(spark, base, "destinations"))
 
 
 def connected_destination_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Connected components of destinations planned in a common route."""
     return network.connected_destination_clusters(_t(spark, base, "route_details"),
                                                   _t(spark, base, "destinations"))
 
 
 def destination_co_visit_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Unordered destination pairs planned together in at least five routes."""
     return network.destination_co_visit_pairs(_t(spark, base, "route_details"),
                                               _t(spark, base, "destinations"))
 
 
 def nearest_destinations(spark: SparkSession, base: str) -> DataFrame:
+    """For every placed destination, its five nearest other placed destinations by great-circle
+    distance.
+    """
     return places.nearest_destinations(_t(spark, base, "destinations"))
 
 
 # Learned features ---------------------------------------------------------------
 
 def recommend_destinations_for_users(spark: SparkSession, base: str) -> DataFrame:
+    """For every user with planned stops, ten unplanned destinations scored by implicit-feedback
+    ALS.
+    """
     return models.recommend_destinations_for_users(**read_tables(
         spark, base, ["routes", "route_details", "destinations"]))
 
 
 def cluster_destinations_by_location(spark: SparkSession, base: str) -> DataFrame:
+    """Geographic clusters of destinations (k-means on unit vectors), with each cluster's centre
+    and the distance to it.
+    """
     return models.cluster_destinations_by_location(_t(spark, base, "destinations"))
 
 
@@ -361,6 +450,7 @@ def stream_ingest_route_details(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_route_stop_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct stops per hour of creation and destination, late rows included."""
     root = scratch_path(spark, "stream-hourly")
     updates = live.hourly_stop_counts(_table_stream(spark, base, "route_details"))
     live.run_available(live.start_changelog(updates, f"{root}/log", f"{root}/checkpoint"))
@@ -369,6 +459,7 @@ def stream_route_stop_counts_hourly(spark: SparkSession, base: str) -> DataFrame
 
 
 def stream_monthly_new_users(spark: SparkSession, base: str) -> DataFrame:
+    """Sign-ups per calendar month, however late a user row arrives."""
     root = scratch_path(spark, "stream-users")
     updates = live.monthly_sign_ups(_table_stream(spark, base, "users"))
     live.run_available(live.start_changelog(updates, f"{root}/log", f"{root}/checkpoint"))
@@ -378,16 +469,21 @@ def stream_monthly_new_users(spark: SparkSession, base: str) -> DataFrame:
 # Cleaning steps shown on one table each ------------------------------------------
 
 def format_timestamps_text(spark: SparkSession, base: str) -> DataFrame:
+    """Every timestamp column as `yyyy-MM-dd HH:mm:ss` text, fraction cut."""
     users = _t(spark, base, "users").select("id", "created_at", "updated_at", "deleted_at")
     return cleaning.format_timestamps(users)
 
 
 def normalize_datetime_text(spark: SparkSession, base: str) -> DataFrame:
+    """Rewrite qualifying text columns as `yyyy-MM-dd HH:mm:ss`; leave the rest exactly as they
+    are.
+    """
     d = _t(spark, base, "destinations").select("id", "name", "description", "open_time", "close_time")
     return cleaning.normalize_datetime_text(d)
 
 
 def normalize_missing_floats(spark: SparkSession, base: str) -> DataFrame:
+    """Every NaN in a floating column becomes null; all else is unchanged."""
     r = _t(spark, base, "routes").select("id", "start_longitude", "start_latitude", "price")
     return cleaning.normalize_missing(r)
 
@@ -395,12 +491,23 @@ def normalize_missing_floats(spark: SparkSession, base: str) -> DataFrame:
 # Further analyses -----------------------------------------------------------------
 
 def destination_price_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Destinations per category and entry-price band, free entry and unknown prices included; a
+    null or unknown category is its own group.
+    """
     return places.destination_price_bands(_t(spark, base, "destinations"), _t(spark, base, "categories"))
 
 
 def visit_start_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct stops per planned start hour (0 to 23, later hours wrap to the next day's hour),
+    with their summed and average planned duration, to plan opening hours and staffing; stops
+    without a readable start are left out.
+    """
     return activity.visit_start_hours(_t(spark, base, "route_details"))
 
 
 def visit_start_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct planned stops by weekday of the route's creation (1 = Sunday to 7 = Saturday) and
+    planned start hour (0 to 23), for staffing by day and hour; stops of unknown routes or
+    without a readable start are left out.
+    """
     return activity.visit_start_heatmap(_t(spark, base, "route_details"), _t(spark, base, "routes"))
