@@ -168,3 +168,31 @@ def test_email_key_trims_unicode_blanks(spark):
                                    (4, None), (5, "\tANA@MAIL.EXAMPLE")], "id bigint, email string")
     got = sorted((r["user_id"], r["email_key"], r["group_size"]) for r in duplicate_user_emails(users).collect())
     assert got == [(1, "ana@mail.example", 3), (2, "ana@mail.example", 3), (5, "ana@mail.example", 3)]
+
+
+def test_dwell_outliers_against_exact_quartiles(spark):
+    from wayfarer.plans.activity import destination_dwell_outliers
+    rnd = random.Random(21)
+    stops, sid = [], 0
+    for dest in (1, 2, 3, 99):
+        for _ in range(rnd.randint(3, 40) if dest != 1 else 300):   # destination 1 is hot
+            sid += 1
+            dur = rnd.choice([3600, 1800, 5400, 7200]) if rnd.random() > 0.05 else rnd.choice([60, 90000])
+            stops.append((sid, sid % 7, dest, None if rnd.random() < 0.02 else dur))
+    stops.append(stops[0])                                            # a replayed copy
+    rd = spark.createDataFrame(stops, "id bigint, route_id bigint, destination_id bigint, duration bigint")
+    dest = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
+    got = sorted((r["stop_id"], r["direction"]) for r in destination_dwell_outliers(rd, dest).collect())
+    expected = []
+    unique = {s[0]: s for s in stops}.values()
+    for d in (1, 2, 3):
+        vals = sorted(s[3] for s in unique if s[2] == d and s[3] is not None)
+        q1 = vals[math.ceil(0.25 * len(vals)) - 1]
+        q3 = vals[math.ceil(0.75 * len(vals)) - 1]
+        for s in unique:
+            if s[2] == d and s[3] is not None:
+                if s[3] < q1 - 1.5 * (q3 - q1):
+                    expected.append((s[0], "short"))
+                elif s[3] > q3 + 1.5 * (q3 - q1):
+                    expected.append((s[0], "long"))
+    assert got == sorted(expected)

@@ -407,3 +407,33 @@ SELECT CAST(dayofweek(r.created_at) + 1 AS INTEGER) AS weekday, CAST((s.secs //
 FROM s JOIN routes r ON r.id = s.route_id
 GROUP BY 1, 2
 """
+
+
+DWELL_FENCE = 1.5
+
+
+def destination_dwell_outliers(route_details: DataFrame, destinations: DataFrame,
+                               fence: float = DWELL_FENCE) -> DataFrame:
+    """Stops whose planned duration lies far outside the usual range for their
+    destination, to catch planning mistakes.
+
+    Per known destination, the quartiles of its distinct stops' durations
+    come from mergeable quantile sketches (exact for small groups), so a
+    destination holding a large share of all stops is summarised map-side.
+    A stop is an outlier beyond ``fence`` interquartile ranges below the
+    first or above the third quartile: ``direction`` is 'short' or 'long'.
+    """
+    known = destinations.select(F.col("id").alias("destination_id"))
+    stops = (distinct_stops(route_details, "route_id", "destination_id", "duration")
+             .where(F.col("duration").isNotNull())
+             .join(known, "destination_id", "left_semi"))
+    quartiles = (stops.groupBy("destination_id")
+                 .agg(F.percentile_approx("duration", [0.25, 0.75], 10_000).alias("__q"))
+                 .select("destination_id", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("q3")))
+    iqr = F.col("q3") - F.col("q1")
+    direction = (F.when(F.col("duration") < F.col("q1") - F.lit(fence) * iqr, F.lit("short"))
+                  .when(F.col("duration") > F.col("q3") + F.lit(fence) * iqr, F.lit("long")))
+    return (stops.join(quartiles, "destination_id")
+                 .select(F.col("id").alias("stop_id"), "route_id", "destination_id", "duration",
+                         "q1", "q3", direction.alias("direction"))
+                 .where(F.col("direction").isNotNull()))

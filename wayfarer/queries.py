@@ -511,3 +511,8 @@ def visit_start_heatmap(spark: SparkSession, base: str) -> DataFrame:
     without a readable start are left out.
     """
     return activity.visit_start_heatmap(_t(spark, base, "route_details"), _t(spark, base, "routes"))
+
+
+def destination_dwell_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Stops whose planned duration is far outside their destination's usual range."""
+    return activity.destination_dwell_outliers(_t(spark, base, "route_details"), _t(spark, base, "destinations"))
