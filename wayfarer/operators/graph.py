@@ -113,7 +113,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return full.select("node", (F.col("y") / F.lit(total)).alias("r"))
 
     y = spark.createDataFrame([], "node bigint, y double")
-    steps, block, last = 0, check_every, None
+    steps, block, last, jumped = 0, check_every, None, False
     while steps < max_iter:
         cur = y
         for i in range(1, block):
@@ -130,10 +130,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         if change < tol:
             return r_after.select("node", F.col("r").alias("pagerank"))
         # The change shrinks geometrically; from its observed rate, run about
-        # as many steps as still needed before checking again.
+        # as many steps as still needed before checking again.  Once, the
+        # iterate first jumps ahead along its last step by the geometric
+        # remainder rate / (1 - rate) (Aitken extrapolation); the iteration
+        # converges from any start, so this only saves steps, and the
+        # stopping rule is still checked on plain steps.
         block = check_every
         if last is not None and 0 < change < last[0]:
             rate = (change / last[0]) ** (1.0 / (steps - last[1]))
+            if 0 < rate < 1 and not jumped:
+                jumped = True
+                prev = before.select("node", F.col("y").alias("__p"))
+                y = _checkpointed(after.join(prev, "node").select(
+                    "node", (F.col("y") + F.lit(rate / (1 - rate)) * (F.col("y") - F.col("__p"))).alias("y")))
+                last = None
+                continue
             if 0 < rate < 1:
                 block = max(2, min(MAX_BLOCK, math.ceil(math.log(tol / change) / math.log(rate)) + 1))
         last = (change, steps)
