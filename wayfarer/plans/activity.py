@@ -437,3 +437,27 @@ def destination_dwell_outliers(route_details: DataFrame, destinations: DataFrame
                  .select(F.col("id").alias("stop_id"), "route_id", "destination_id", "duration",
                          "q1", "q3", direction.alias("direction"))
                  .where(F.col("direction").isNotNull()))
+
+
+def underpriced_routes(routes: DataFrame, route_details: DataFrame, destinations: DataFrame) -> DataFrame:
+    """Routes whose own price is below the summed entry fees of their known
+    stops, to flag plans whose price cannot cover the tickets: route_id,
+    price, entry_total and shortfall (entry_total minus price)."""
+    cost = route_entry_cost(routes, route_details, destinations)
+    return (cost.where(F.col("price").isNotNull() & F.col("entry_total").isNotNull()
+                       & (F.col("price") < F.col("entry_total")))
+                .select("route_id", "price", "entry_total",
+                        (F.col("entry_total") - F.col("price")).alias("shortfall")))
+
+
+UNDERPRICED_ROUTES_SQL = """
+WITH s AS (SELECT DISTINCT id, route_id, destination_id FROM route_details),
+c AS (
+  SELECT s.route_id, CASE WHEN isnan(r.price) THEN NULL ELSE r.price END AS price,
+         sum(d.entry_price) AS entry_total
+  FROM s JOIN destinations d ON d.id = s.destination_id JOIN routes r ON r.id = s.route_id
+  GROUP BY s.route_id, r.price
+)
+SELECT route_id, price, CAST(entry_total AS BIGINT) AS entry_total, entry_total - price AS shortfall
+FROM c WHERE price IS NOT NULL AND entry_total IS NOT NULL AND price < entry_total
+"""

@@ -516,3 +516,8 @@ def visit_start_heatmap(spark: SparkSession, base: str) -> DataFrame:
 def destination_dwell_outliers(spark: SparkSession, base: str) -> DataFrame:
     """Stops whose planned duration is far outside their destination's usual range."""
     return activity.destination_dwell_outliers(_t(spark, base, "route_details"), _t(spark, base, "destinations"))
+
+
+def underpriced_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Routes priced below the summed entry fees of their known stops."""
+    return activity.underpriced_routes(**read_tables(spark, base, ["routes", "route_details", "destinations"]))
