@@ -84,9 +84,8 @@ def destination_profile(destinations: DataFrame, categories: DataFrame,
     fac_names = facilities.select(F.col("id").alias("facility_id"), F.col("name").alias("facility"))
     facs = (destination_facilities.select("destination_id", "facility_id")
             .join(fac_names, "facility_id")
-            .select("destination_id", "facility").distinct()
             .groupBy("destination_id")
-            .agg(F.array_sort(F.collect_list("facility")).alias("facilities")))
+            .agg(F.array_sort(F.collect_set("facility")).alias("facilities")))
     media = (destination_media.groupBy("destination_id")
              .agg(F.count_if(F.col("type") == "image").alias("images"),
                   F.count_if(F.col("type") == "video").alias("videos")))
