@@ -24,3 +24,11 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     plan = _plan(q.total_video_content(spark, sf_small))
     media = [line for line in plan.split("\n") if "destination_media.parquet" in line][0]
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,video)" in media
+
+
+def test_fact_distinct_shares_the_sort_exchange(spark, sf_small):
+    plan = _plan(q.destination_fact(spark, sf_small))
+    exchanges = [line for line in plan.split("\n") if "Exchange" in line and "Broadcast" not in line]
+    assert sum("rangepartitioning(destinations_id" in line for line in exchanges) == 1
+    # no hash exchange on the fact's columns: the distinct reuses the range partitioning
+    assert not any("hashpartitioning" in line and "medias_id" in line for line in exchanges)
