@@ -163,7 +163,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     # Equal sets are one candidate, the smallest id among them.
     first = signatures.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"))
     distinct = signatures.join(first.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
-    keys = distinct.select("doc_id", F.explode("bands").alias("key"))
+    keys = distinct.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     buckets = stored(keys.join(shared, "key"), "buckets")
     # A text most others were made from lies in the largest buckets.
@@ -173,7 +173,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                .select("key", (-F.col("top.id")).alias("centre")))
     placed = stored(buckets.join(centres, "key"), "centres")
 
-    sketches = distinct.select("doc_id", "sketch", F.col("n_shingles").alias("n"))
+    sketches = distinct.select("doc_id", "sketch", "bands", F.col("n_shingles").alias("n"))
     involved = placed.select("doc_id").distinct()
     sets = stored(texts.join(involved.hint("shuffle_hash"), "doc_id", "left_semi").select("doc_id", "text")
                   .mapInArrow(_sets(words), SETS), "shingle-sets")
@@ -194,7 +194,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                .join(groups.select(F.col("doc_id").alias("centre"), F.col("component").alias("main")), "centre")
                .withColumn("outside", F.col("component") != F.col("main")))
     open_keys = members.where("outside").groupBy("key").agg(F.count(F.lit(1)).alias("n_outside"))
-    members = members.join(open_keys, "key").select("key", "doc_id", "centre", "size", "component", "outside")
+    members = members.join(open_keys, "key").select("key", "band", "doc_id", "centre", "size", "component",
+                                                       "outside")
     members = stored(members.join(sketches, "doc_id"), "members")
     crowd = members.where(F.col("size") > CROWDED).select("doc_id").distinct()
     of_crowd = sets.join(crowd, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
@@ -206,11 +207,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     smallest = members.groupBy("key").agg(F.min("n").alias("least"))
     seekers = members.where("outside").join(smallest, "key").where(
         (100 + percent) * (F.col("n") - F.col("alone")) >= percent * (F.col("n") + F.col("least")))
+    # A pair counts in the first bucket that holds both; keys differ between bands.
     a, b = seekers.alias("a"), members.alias("b")
+    earlier = [F.slice(f"{x}.bands", F.lit(1), F.col("a.band")) for x in "ab"]
     across = (a.join(b, F.col("a.key") == F.col("b.key"))
               .where((F.col("a.component") != F.col("b.component")) & (F.col("b.doc_id") != F.col("a.centre"))
                      & _could_overlap("a", "b", percent)
-                     & _similar_sketches(F.col("a.sketch"), F.col("b.sketch")))
+                     & _similar_sketches(F.col("a.sketch"), F.col("b.sketch"))
+                     & ~F.arrays_overlap(*earlier))
               .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct())
     more = stored(_linked(across, sets, percent), "links-across")
     joined = connected_components(nodes, links.unionByName(more)).select(
