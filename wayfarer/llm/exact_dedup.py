@@ -41,8 +41,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # gathers one sketch from every other task.
     sketches = (rows.withColumn("__part", F.spark_partition_id() % MERGE_GROUPS).groupBy("__part")
                 .agg(F.expr(f"approx_top_k_accumulate(text_sha256, {TRACKED})").alias("sketch")))
-    # The literal key keeps empty partitions out, which cannot be combined.
-    frequent = (sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
+    # Grouping, if only by one key, keeps empty partitions out: they cannot be combined.
+    frequent = (sketches.groupBy(F.col("__part") * 0).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
                 .select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})")["item"]).alias("text_sha256")))
     winners = (rows.join(F.broadcast(frequent), "text_sha256", "left_semi")
                .groupBy("text_sha256")
