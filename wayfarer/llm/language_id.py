@@ -17,14 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, StructField, StructType)
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
+
+from wayfarer.llm.tables import in_slices
 
 # The model is learned from about this many labelled documents of each
 # language, chosen by a hash of their id.
 DOCUMENTS_PER_LANGUAGE = 2_000
 FEATURES = 1 << 16
 SWITCH_PENALTY = 12.0
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 UNKNOWN = "und"
 
 # First and last code point of the letters of each script.
@@ -206,7 +208,7 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang"
 FOUND = {"lang_pred": StringType(), "score": DoubleType(), "spans": ArrayType(StructType([
     StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("lang", StringType())]))}
 # Words decided in one go; texts are never cut.
-WORDS_AT_ONCE = 200_000
+WORDS_AT_ONCE = 100_000
 
 
 def _spans(text: str, path: np.ndarray, languages: list[str]) -> list[dict]:
@@ -263,10 +265,10 @@ def identify_languages(docs: DataFrame, model: Model, text_col: str = "text",
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = WordScorer(shared.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             result = [(UNKNOWN, 0.0, [])] * batch.num_rows
             places, texts, words, held = [], [], [], 0
-            for i, value in enumerate(batch.column(0)):
+            for i, value in enumerate(batch.column(text_at)):
                 text = value.as_py() or ""
                 found = _WORD.findall(_lower(text)) if scorer.model.languages else []
                 if found:
@@ -282,11 +284,13 @@ def identify_languages(docs: DataFrame, model: Model, text_col: str = "text",
                 for place, row in zip(places, decide(texts, words, scorer)):
                     result[place] = row
             new = [pa.array(c, t) for c, t in zip(list(zip(*result)) or [()] * 3, (pa.string(), pa.float64(), _SPANS))]
-            yield pa.RecordBatch.from_arrays(batch.columns[1:] + new, [*kept, *FOUND])
+            yield pa.RecordBatch.from_arrays(batch.columns[:len(kept)] + new, [*kept, *FOUND])
 
     schema = StructType([docs.schema[c] for c in kept] + [
         StructField(name, kind) for name, kind in FOUND.items()])
-    return docs.select(F.col(text_col).alias("__text"), *kept).mapInArrow(identify, schema)
+    read = kept if text_col in kept else [*kept, text_col]
+    text_at = read.index(text_col)
+    return docs.select(read).mapInArrow(identify, schema)
 
 
 def held_out(id_col: Column) -> Column:

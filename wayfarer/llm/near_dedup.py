@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.tables import stored
+from wayfarer.llm.tables import in_slices, stored
 from wayfarer.operators.graph import connected_components
 
 WORDS = 5
@@ -96,7 +96,7 @@ SETS = "doc_id long, shingles array<long>"
 
 def _signatures(words: int):
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             n, same, bands, sketches = [], [], [], []
             for text in batch.column(1):
                 runs = shingles(text.as_py(), words)
@@ -115,7 +115,7 @@ def _signatures(words: int):
 
 def _sets(words: int):
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([shingles(text.as_py(), words).view(np.int64) for text in batch.column(1)],
                                            pa.list_(pa.int64()))], ["doc_id", "shingles"])

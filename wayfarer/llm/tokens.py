@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Words kept per worker; at some 200 bytes each this bounds the cache near 160 MB.
-CACHED_WORDS = 800_000
+from wayfarer.llm.tables import in_slices
+
+# Words kept per worker; at some 200 bytes each this bounds the cache near 80 MB.
+CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 100_000
 
 
@@ -152,7 +154,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, longest: int,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = worker_tokenizer(name)
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = tokenizer.encode(text.as_py() or "") + end
