@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EDITS = 0.05        # edits allowed, as a share of the item's letters
+EDITS = 0.08        # edits allowed, as a share of the item's letters
 SHORTEST = 40       # an item of fewer letters is ordinary wording, not a leak
 ITEMS_AT_ONCE = 20_000  # test items searched in one pass; more take more passes
 
@@ -133,7 +133,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """``(doc_id, item_id, start, end, edits)``: each test item found in a document.
 
     ``benchmark`` has ``item_id`` and ``text``.  An item matches where a part of
-    the document is within 5 % edits of it; the best place is returned, as
+    the document is within ``EDITS`` of it; the best place is returned, as
     positions in the document's text.  Null and empty texts match nothing, nor
     do items below ``SHORTEST`` letters, which any text may hold.  Test items
     are searched in blocks, each in one pass over all documents; repeated
