@@ -44,7 +44,7 @@ def test_near_duplicates_equal_brute_force(spark):
     base, other = words(120, 1), words(90, 2)
     r = random.Random(3)
     texts = list(ODD)
-    for _ in range(70):  # a group larger than a crowded bucket, with copies on both sides of the threshold
+    for _ in range(70):  # a group of copies on both sides of the threshold
         copy = list(base)
         for _ in range(r.randrange(7)):
             copy[r.randrange(len(copy))] = f"edit{r.randrange(9)}"

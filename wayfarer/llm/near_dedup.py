@@ -36,8 +36,6 @@ SKETCH_BITS = 512
 # Of 128 samples, more than 54 differ with a probability below 1 in 10 million
 # at 80 %, and each that differs changes at most two bits.
 MOST_BITS = 2 * 54
-# Buckets above this size are pruned by what their texts share with no other.
-CROWDED = 50
 
 _random = np.random.default_rng(20240101)
 _FACTORS = (_random.integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * 2 + 1)[:, None]
@@ -194,15 +192,15 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                .join(groups.select(F.col("doc_id").alias("centre"), F.col("component").alias("main")), "centre")
                .withColumn("outside", F.col("component") != F.col("main")))
     open_keys = members.where("outside").groupBy("key").agg(F.count(F.lit(1)).alias("n_outside"))
-    members = members.join(open_keys, "key").select("key", "band", "doc_id", "centre", "size", "component",
-                                                       "outside")
+    members = members.join(open_keys, "key").select("key", "band", "doc_id", "centre", "component", "outside")
     members = stored(members.join(sketches, "doc_id"), "members")
-    crowd = members.where(F.col("size") > CROWDED).select("doc_id").distinct()
-    of_crowd = sets.join(crowd, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
-    alone = (of_crowd.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
+    # Shingles that no other text here has cannot be shared in any of its pairs.
+    open_sets = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    alone = (open_sets.select("doc_id", F.explode("shingles").alias("shingle"))
+             .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
              .where("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone")))
-    members = stored(members.join(alone, "doc_id", "left").withColumn(
-        "alone", F.when(F.col("size") > CROWDED, F.coalesce("alone", F.lit(0))).otherwise(F.lit(0))), "open-members")
+    members = stored(members.join(alone, "doc_id", "left").withColumn("alone", F.coalesce("alone", F.lit(0))),
+                     "open-members")
     # In a bucket, a text that cannot even reach the smallest set is settled.
     smallest = members.groupBy("key").agg(F.min("n").alias("least"))
     seekers = members.where("outside").join(smallest, "key").where(
