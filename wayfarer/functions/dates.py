@@ -7,6 +7,8 @@ whatever the session time zone is.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -98,6 +100,15 @@ def wall_time_instant(c) -> Column:
                             F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
 
 
+def wall_time_literal(value: dt.datetime) -> Column:
+    """A Python wall time as ``timestamp_ntz``, the same in every time zone.
+
+    ``F.lit`` would make it an instant in the session's zone, which a
+    comparison with a zone-less column then shifts.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 _DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfarer.functions.dates import wall_time_instant
+
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -75,7 +77,7 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket, tie:
     """
     order_cols = [ts] + ([tie] if tie else [])
     with_prev = previous_row(df, key, order_cols, bucket, [ts], "__p")
-    gap = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.col("__p")[ts].cast("timestamp"))
+    gap = F.unix_micros(wall_time_instant(F.col(ts))) - F.unix_micros(wall_time_instant(F.col("__p")[ts]))
     starts = with_prev.withColumn(
         "__start", F.when(F.col("__p").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts)))
     return running_max(starts.drop("__p"), key, order_cols, bucket, "__start", name).drop("__start")

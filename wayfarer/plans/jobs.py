@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from wayfarer.functions.dates import wall_time_literal
 from wayfarer.operators.cleaning import clean_table
 from wayfarer.operators.quality import duplicate_count, null_counts
 from wayfarer.plans import destination_star as ds
@@ -142,7 +143,7 @@ def merge_changed_users(spark: SparkSession, users: DataFrame, state: str) -> Da
     state = state.rstrip("/")
     version, mark = _latest_mark(spark, state)
     ct = change_time(users)
-    changed = users.where(ct.isNull() | (ct > F.lit(mark)) if mark is not None else F.lit(True))
+    changed = users.where(ct.isNull() | (ct > wall_time_literal(mark)) if mark is not None else F.lit(True))
     changed = changed.withColumn("__ct", ct)
     new_rows = rs.dim_users(changed)
     if version:

@@ -175,7 +175,7 @@ def facility_coverage(facilities: DataFrame, destination_facilities: DataFrame,
            .join(linked, "facility_id", "left")
            .withColumn("destinations", F.coalesce(F.col("destinations"), F.lit(0)).cast("bigint")))
     return out.select("facility_id", "name", "destinations",
-                      F.coalesce(F.col("destinations") / total.scalar(), F.lit(0.0)).alias("share"))
+                      F.coalesce(F.try_divide(F.col("destinations"), total.scalar()), F.lit(0.0)).alias("share"))
 
 
 def media_counts_per_destination(destinations: DataFrame, destination_media: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from wayfarer.plans import route_star as rs
 from wayfarer.session import scratch_path
 from wayfarer.sources import json_records, schemas, staging
 from wayfarer.sources.tables import AUDITED_TABLES, SOURCE_TABLES, read_table, read_tables
+from wayfarer.sources.warehouse import replace_table
 from wayfarer.streaming import live
 
 _FACT_SOURCES = ("destinations", "categories", "destination_media",
@@ -28,6 +29,19 @@ def _t(spark, base, name):
     return read_table(spark, base, name)
 
 
+# Admins ---------------------------------------------------------------------
+
+def copy_admins(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the warehouse table of admins by the source's; returns it as stored."""
+    path = replace_table(_t(spark, base, "admins"), scratch_path(spark, "warehouse"), "admins")
+    return spark.read.parquet(path)
+
+
+def total_admins(spark: SparkSession, base: str) -> DataFrame:
+    """Tile: every admins row."""
+    return dashboard.total_admins(_t(spark, base, "admins"))
+
+
 # Destination star -----------------------------------------------------------
 
 def dim_facilities(spark: SparkSession, base: str) -> DataFrame:
@@ -438,7 +452,7 @@ def cluster_destinations_by_location(spark: SparkSession, base: str) -> DataFram
 
 def _table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     schema = _t(spark, base, name).schema
-    return live.parquet_stream(spark, base, schema, glob=f"{name}.parquet")
+    return live.table_stream(spark, base, name, schema)
 
 
 def stream_ingest_route_details(spark: SparkSession, base: str) -> DataFrame:

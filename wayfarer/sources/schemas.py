@@ -2,7 +2,8 @@
 
 Each source must hold at least these columns; extra columns pass through.
 Keys (``id`` and ``*_id``) may be any integer or string type, since they are
-only compared; timestamps may carry a zone or not.
+only compared; timestamps may carry a zone or not.  Other columns must have
+exactly the listed type: text, 64-bit integer or double.
 """
 
 from __future__ import annotations
@@ -43,10 +44,10 @@ REQUIRED_COLUMNS: dict[str, list[tuple[str, str]]] = {
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _ACCEPTS = {
-    KEY: _INTEGRAL + (T.StringType, T.DecimalType),
+    KEY: _INTEGRAL + (T.StringType,),
     TEXT: (T.StringType, T.VarcharType, T.CharType),
-    INTEGER: _INTEGRAL + (T.DecimalType,),
-    DOUBLE: (T.DoubleType, T.FloatType, T.DecimalType),
+    INTEGER: (T.LongType,),
+    DOUBLE: (T.DoubleType,),
     TIMESTAMP: (T.TimestampType, T.TimestampNTZType),
 }
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from wayfarer.sources.tables import table_path
 from wayfarer.functions.dates import hour_start, month_label, wall_time_instant
 
 
@@ -30,6 +31,16 @@ def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType, glob:
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, base: str, name: str, schema: T.StructType) -> DataFrame:
+    """Stream one table of ``base``, stored as one file or as a folder of files.
+
+    A file can only be streamed through a pattern, so the last letter of the
+    path is written as one that matches itself.
+    """
+    path = table_path(base, name)
+    return parquet_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an available-now trigger to finish."""
     query.awaitTermination()
