@@ -60,6 +60,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_sketches_of_similar_sets_pass():
+    r = np.random.default_rng(1)
+    limit, seen = near_dedup.most_bits(0.8), []
+    for _ in range(200):
+        common, own = r.integers(0, 1 << 63, 400, dtype=np.uint64), r.integers(0, 1 << 63, 100, dtype=np.uint64)
+        a, b = (near_dedup.odd_sketch(near_dedup.min_hashes(np.concatenate([common, part]))) for part in (own[:50], own[50:]))
+        seen.append(sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)))
+    assert max(seen) <= limit < near_dedup.SKETCH_BITS // 4
+
+
 def test_shingles_of_short_texts():
     assert len(near_dedup.shingles("A b\tC", 5)) == 1
     assert (near_dedup.shingles("A b", 5) == near_dedup.shingles("a\n B".replace("B", "b"), 5)).all()

@@ -14,6 +14,7 @@ no group is ever expanded into all of its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,11 +32,27 @@ PERCENT = 80
 # Two texts that agree in 80 % of their shingles share no band with a
 # probability of (1 - 0.8 ** 4) ** 32, less than 1 in 10 million.
 BANDS, ROWS = 32, 4
-SAMPLES = BANDS * ROWS
-SKETCH_BITS = 512
-# Of 128 samples, more than 54 differ with a probability below 1 in 10 million
-# at 80 %, and each that differs changes at most two bits.
-MOST_BITS = 2 * 54
+SAMPLES = 256  # the bands take the first half, the sketches all
+SKETCH_BITS = 1024
+
+
+def most_bits(similarity: float, missed: float = 1e-7) -> int:
+    """The number of bits in which two sketches may differ at this similarity.
+
+    More differ with a probability below ``missed``.  Each sample that differs
+    flips two random bits, so the number of odd positions is a random walk.
+    """
+    differ = np.array([math.comb(SAMPLES, d) * (1 - similarity) ** d * similarity ** (SAMPLES - d)
+                       for d in range(SAMPLES + 1)])
+    odd, total, k = np.zeros(SKETCH_BITS + 1), np.zeros(SKETCH_BITS + 1), np.arange(SKETCH_BITS + 1)
+    odd[0] = 1
+    for share in differ:
+        total += share * odd
+        for _ in range(2):
+            up, down = odd * (1 - k / SKETCH_BITS), odd * k / SKETCH_BITS
+            odd = np.concatenate([[0], up[:-1]]) + np.concatenate([down[1:], [0]])
+    return int(np.flatnonzero(total[::-1].cumsum()[::-1] >= missed)[-1])
+
 
 _random = np.random.default_rng(20240101)
 _FACTORS = (_random.integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * 2 + 1)[:, None]
@@ -74,7 +91,7 @@ def min_hashes(runs: np.ndarray) -> np.ndarray:
 def band_keys(samples: np.ndarray) -> np.ndarray:
     """One 64-bit key for each band of samples."""
     keys = np.arange(BANDS, dtype=np.uint64)
-    for column in samples.reshape(BANDS, ROWS).T:
+    for column in samples[:BANDS * ROWS].reshape(BANDS, ROWS).T:
         keys = keys * _STEP + column
         keys ^= keys >> np.uint64(31)
     return keys.view(np.int64)
@@ -123,7 +140,7 @@ def _sets(words: int):
 
 def _similar_sketches(a: Column, b: Column) -> Column:
     bits = [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_BITS // 64)]
-    return sum(bits[1:], bits[0]) <= MOST_BITS
+    return sum(bits[1:], bits[0]) <= F.lit(most_bits(PERCENT / 100))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
