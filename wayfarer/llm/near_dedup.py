@@ -220,13 +220,15 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                      "open-members")
     # In a bucket, a text that cannot even reach the smallest set is settled.
     smallest = members.groupBy("key").agg(F.min("n").alias("least"))
-    seekers = members.where("outside").join(smallest, "key").where(
-        (100 + percent) * (F.col("n") - F.col("alone")) >= percent * (F.col("n") + F.col("least")))
+    members = members.join(smallest, "key").withColumn("seeks", F.col("outside") & (
+        (100 + percent) * (F.col("n") - F.col("alone")) >= percent * (F.col("n") + F.col("least"))))
+    seekers = members.where("seeks")
     # A pair counts in the first bucket that holds both; keys differ between bands.
     a, b = seekers.alias("a"), members.alias("b")
     earlier = [F.slice(f"{x}.bands", F.lit(1), F.col("a.band")) for x in "ab"]
     across = (a.join(b, F.col("a.key") == F.col("b.key"))
               .where((F.col("a.component") != F.col("b.component")) & (F.col("b.doc_id") != F.col("a.centre"))
+                     & (~F.col("b.seeks") | (F.col("a.doc_id") < F.col("b.doc_id")))
                      & _could_overlap("a", "b", percent)
                      & _similar_sketches(F.col("a.sketch"), F.col("b.sketch"))
                      & ~F.arrays_overlap(*earlier))
