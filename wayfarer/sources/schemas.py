@@ -3,7 +3,7 @@
 Each source must hold at least these columns; extra columns pass through.
 Keys (``id`` and ``*_id``) may be any integer or string type, since they are
 only compared; timestamps may carry a zone or not.  Other columns must have
-exactly the listed type: text, 64-bit integer or double.
+the listed type: text, a 32 or 64-bit integer, or double.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _ACCEPTS = {
     KEY: _INTEGRAL + (T.StringType,),
     TEXT: (T.StringType, T.VarcharType, T.CharType),
-    INTEGER: (T.LongType,),
+    INTEGER: (T.IntegerType, T.LongType),
     DOUBLE: (T.DoubleType,),
     TIMESTAMP: (T.TimestampType, T.TimestampNTZType),
 }
