@@ -70,6 +70,15 @@ def test_sketches_of_similar_sets_pass():
     assert max(seen) <= limit < near_dedup.SKETCH_BITS // 4
 
 
+def test_set_parity_never_differs_in_more_bits_than_the_sets_do():
+    random = np.random.default_rng(3)
+    for size in (1, 30, 150, 5000):
+        runs = random.integers(0, 1 << 63, size + 40, dtype=np.uint64)
+        a, b = near_dedup.parity(np.unique(runs[:size])), near_dedup.parity(np.unique(runs[40:]))
+        apart = np.unpackbits((a ^ b).view(np.uint8)).sum()
+        assert apart <= len(np.setxor1d(runs[:size], runs[40:]))
+
+
 def test_shingles_of_short_texts():
     assert len(near_dedup.shingles("A b\tC", 5)) == 1
     assert (near_dedup.shingles("A b", 5) == near_dedup.shingles("a\n B".replace("B", "b"), 5)).all()

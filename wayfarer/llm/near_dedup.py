@@ -3,7 +3,9 @@
 A text is the set of its word shingles, and two texts are linked when their
 sets overlap by at least the threshold.  MinHash samples grouped in bands
 propose pairs, odd sketches (Mitzenmacher, Pagh and Pham, 2014) discard most
-false ones without the sets, and the sets themselves decide.
+false ones without the sets, and the sets themselves decide.  A second bitmap,
+folded from the whole set, never differs in more bits than the sets differ in
+shingles, so it rules out most near misses among short texts for certain.
 
 Texts with equal sets are one candidate.  Within a band's bucket every text is
 compared with the most central one, which links a large group of copies in
@@ -105,14 +107,22 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-SIGNATURES = "doc_id long, n_shingles long, same string, bands array<long>, sketch array<long>"
+def parity(runs: np.ndarray) -> np.ndarray:
+    """A bitmap of which positions an odd number of the set's shingles fall on."""
+    place = (runs * _STEP >> np.uint64(32)).astype(np.int64) % SKETCH_BITS
+    odd = np.bincount(place, minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+SIGNATURES = ("doc_id long, n_shingles long, same string, bands array<long>, sketch array<long>, "
+              "parity array<long>")
 SETS = "doc_id long, shingles array<long>"
 
 
 def _signatures(words: int):
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            n, same, bands, sketches = [], [], [], []
+            n, same, bands, sketches, parities = [], [], [], [], []
             for text in batch.column(1):
                 runs = shingles(text.as_py(), words)
                 n.append(len(runs))
@@ -120,10 +130,12 @@ def _signatures(words: int):
                 samples = min_hashes(runs) if len(runs) else None
                 bands.append(None if samples is None else band_keys(samples))
                 sketches.append(None if samples is None else odd_sketch(samples))
+                parities.append(None if samples is None else parity(runs))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(same, pa.string()), pa.array(bands, longs),
-                 pa.array(sketches, longs)], ["doc_id", "n_shingles", "same", "bands", "sketch"])
+                 pa.array(sketches, longs), pa.array(parities, longs)],
+                ["doc_id", "n_shingles", "same", "bands", "sketch", "parity"])
 
     return compute
 
@@ -138,9 +150,16 @@ def _sets(words: int):
     return compute
 
 
-def _similar_sketches(a: Column, b: Column) -> Column:
+def _bits_apart(a: Column, b: Column) -> Column:
     bits = [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_BITS // 64)]
-    return sum(bits[1:], bits[0]) <= F.lit(most_bits(PERCENT / 100))
+    return sum(bits[1:], bits[0])
+
+
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether the bitmaps of two texts allow that they are linked."""
+    differ = _bits_apart(F.col(f"{a}.parity"), F.col(f"{b}.parity"))
+    return (((100 + percent) * differ <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n")))
+            & (_bits_apart(F.col(f"{a}.sketch"), F.col(f"{b}.sketch")) <= F.lit(most_bits(PERCENT / 100))))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -188,17 +207,17 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                .select("key", (-F.col("top.id")).alias("centre")))
     placed = stored(buckets.join(centres, "key"), "centres")
 
-    sketches = distinct.select("doc_id", "sketch", "bands", F.col("n_shingles").alias("n"))
+    sketches = distinct.select("doc_id", "sketch", "parity", "bands", F.col("n_shingles").alias("n"))
     involved = placed.select("doc_id").distinct()
     sets = stored(texts.join(involved.hint("shuffle_hash"), "doc_id", "left_semi").select("doc_id", "text")
                   .mapInArrow(_sets(words), SETS), "shingle-sets")
 
     def side(name: str) -> DataFrame:
-        return sketches.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+        return sketches.select(F.col("doc_id").alias(name), F.struct("sketch", "parity", "n").alias(f"of_{name}"))
 
     to_centre = (placed.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
                  .distinct().join(side("a"), "a").join(side("b"), "b")
-                 .where(_similar_sketches(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b"))
+                 .where(_alike("of_a", "of_b", percent)).select("a", "b"))
     links = stored(_linked(to_centre, sets, percent), "links")
     nodes = first.select(F.col("doc_id").alias("node"))
     groups = stored(connected_components(involved.withColumnRenamed("doc_id", "node"), links), "groups").select(
@@ -230,7 +249,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
               .where((F.col("a.component") != F.col("b.component")) & (F.col("b.doc_id") != F.col("a.centre"))
                      & (~F.col("b.seeks") | (F.col("a.doc_id") < F.col("b.doc_id")))
                      & _could_overlap("a", "b", percent)
-                     & _similar_sketches(F.col("a.sketch"), F.col("b.sketch"))
+                     & _alike("a", "b", percent)
                      & ~F.arrays_overlap(*earlier))
               .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct())
     more = stored(_linked(across, sets, percent), "links-across")
