@@ -10,6 +10,7 @@ from wayfarer.plans import jobs
 from wayfarer.plans.route_star import dim_users
 from wayfarer.sources import schemas, staging
 from wayfarer.sources.tables import SOURCE_TABLES, read_tables
+from wayfarer.sources.warehouse import publish_tables
 
 
 def _rows(df):
@@ -54,6 +55,15 @@ def test_refresh_refuses_to_write_into_a_source_folder(spark, sf_small, tmp_path
     assert sorted(os.listdir(src)) == sorted(f"{n}.parquet" for n in jobs.ROUTE_SOURCES)
 
 
+def test_an_error_in_one_table_leaves_all_stored_ones(spark, tmp_path):
+    wh = str(tmp_path / "wh")
+    publish_tables(spark, {"first": spark.range(3), "last": spark.range(4)}, wh)
+    failing = spark.range(5).select(F.when(F.col("id") < 9, F.raise_error(F.lit("no"))).cast("long").alias("id"))
+    with pytest.raises(Exception, match="no"):
+        publish_tables(spark, {"first": spark.range(7), "last": failing}, wh)
+    assert [spark.read.parquet(f"{wh}/{name}").count() for name in ("first", "last")] == [3, 4]
+
+
 def test_staging_validates_before_writing(spark, sf_small, tmp_path):
     sources = read_tables(spark, sf_small, SOURCE_TABLES)
     broken = dict(sources, users=sources["users"].drop("email"),

@@ -42,18 +42,6 @@ def test_hourly_counts_take_late_rows(spark, tmp_path):
                    (dt.datetime(2024, 1, 1, 10), 5, 3)]
 
 
-def test_hourly_counts_with_watermark_run(spark, tmp_path):
-    src, log, ckpt = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "ckpt")
-    t = dt.datetime(2024, 1, 1, 10, 15)
-    _drop(spark, src, [(1, 1, 5, t), (1, 1, 5, t), (2, 1, 5, t + dt.timedelta(hours=1))])
-    schema = spark.read.parquet(src).schema
-    live.run_available(live.start_changelog(
-        live.hourly_stop_counts(live.parquet_stream(spark, src, schema), watermark="7 days"), log, ckpt))
-    got = sorted((r["window_start"], r["stops"]) for r in
-                 live.latest_values(spark, log, ["window_start", "destination_id"]).collect())
-    assert got == [(dt.datetime(2024, 1, 1, 10), 1), (dt.datetime(2024, 1, 1, 11), 1)]
-
-
 def test_monthly_sign_ups_take_late_users(spark, tmp_path):
     src, log, ckpt = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "ckpt")
     schema = "id bigint, created_at timestamp_ntz"
@@ -68,3 +56,25 @@ def test_monthly_sign_ups_take_late_users(spark, tmp_path):
         live.monthly_sign_ups(live.parquet_stream(spark, src, read_schema)), log, ckpt))
     got = sorted(map(tuple, live.with_month_label(live.latest_values(spark, log, ["tahun", "month_no"])).collect()))
     assert got == [(2024, 5, "Mei", 2), (2024, 6, "Jun", 1)]
+
+
+def test_late_routes_join_and_merge_sessions(spark, tmp_path):
+    src, log, ckpt = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    schema = "id bigint, user_id bigint, created_at timestamp_ntz"
+
+    def at(hour, minute):
+        return dt.datetime(2024, 1, 1, hour, minute)
+
+    batches = [
+        [(1, 1, at(9, 50)), (2, 1, at(10, 40)), (3, 2, at(10, 0)), (4, None, at(8, 59)), (5, 1, None)],
+        [(6, 1, at(20, 0)), (7, None, at(9, 29))],
+        [(8, 1, at(10, 15)), (9, 1, at(20, 31))],  # hours late: closes the gap between two sessions
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        stream = live.parquet_stream(spark, src, spark.read.parquet(src).schema)
+        live.run_available(live.start_session_log(stream, log, ckpt))
+    assert set(map(tuple, live.latest_sessions(spark, log).collect())) == {
+        (1, at(9, 50), at(10, 40), 3), (1, at(20, 0), at(20, 0), 1), (1, at(20, 31), at(20, 31), 1),
+        (2, at(10, 0), at(10, 0), 1), (None, at(8, 59), at(9, 29), 2)}
+    assert live.latest_sessions(spark, log, ended_before=at(20, 0)).count() == 3

@@ -91,14 +91,15 @@ def sort_nulls_last(df: DataFrame, key: str) -> DataFrame:
     return df.orderBy(F.col(key).asc_nulls_last())
 
 
-def distinct_sorted(df: DataFrame, key: str) -> DataFrame:
+def distinct_sorted(df: DataFrame, key: str, *split: str) -> DataFrame:
     """Distinct rows, globally sorted by ``key`` with one exchange.
 
-    Range partitioning on ``key`` already places equal rows together, so the
-    distinct aggregate needs no second shuffle and a per-partition sort
-    finishes the global order.
+    Range partitioning already places equal rows together, so the distinct
+    aggregate needs no second shuffle and a per-partition sort finishes the
+    global order.  Ranges may also cut within a key, along the ``split``
+    columns, so one key's rows need not fit one task.
     """
-    return (df.repartitionByRange(F.col(key).asc_nulls_last())
+    return (df.repartitionByRange(*[F.col(c).asc_nulls_last() for c in (key, *split)])
               .distinct()
               .sortWithinPartitions(F.col(key).asc_nulls_last()))
 

@@ -100,7 +100,7 @@ def destination_fact(destinations: DataFrame, categories: DataFrame,
     """The destination fact: distinct rows, sorted by ``destinations_id``."""
     rows = destination_fact_rows(destinations, categories, destination_media,
                                  destination_facilities, destination_addresses)
-    return distinct_sorted(rows, "destinations_id")
+    return distinct_sorted(rows, "destinations_id", "medias_id", "facilities_id")
 
 
 # DuckDB statements over the source tables, used by the tests as an

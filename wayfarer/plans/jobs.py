@@ -1,8 +1,8 @@
 """End-to-end batch jobs: the two hourly star refreshes, the cleaning pass and
 the incremental user dimension.
 
-Each job reads its sources once, builds every output plan before the first
-write, replaces each warehouse table whole and returns a manifest of what is
+Each job reads its sources once, computes every table before it
+replaces one, replaces each warehouse table whole and returns a manifest of what is
 now stored.  A rerun on unchanged sources, or after a stop part-way through,
 leaves the same tables: every write is a whole-table overwrite of
 deterministic rows.
@@ -19,7 +19,7 @@ from wayfarer.operators.cleaning import clean_table
 from wayfarer.operators.quality import duplicate_count, null_counts
 from wayfarer.plans import destination_star as ds
 from wayfarer.plans import route_star as rs
-from wayfarer.session import checkpoint_root
+from wayfarer.session import scratch_path
 from wayfarer.sources.schemas import require_columns
 from wayfarer.sources.warehouse import publish_tables, replace_table, table_location
 
@@ -32,15 +32,18 @@ ROUTE_SOURCES = ("destinations", "routes", "route_details", "users")
 def snapshot(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """One consistent read of every source.
 
-    Each source is read once into a reliable checkpoint in the cluster's
+    Each source is read once into Parquet files below the cluster's
     checkpoint folder; every table of the run is then built from those
     copies, so a source changing mid-run (a live database) cannot give the
-    tables different views, and losing an executor re-reads the checkpoint,
+    tables different views, and losing an executor re-reads the copy,
     not the source.
     """
-    if sources:
-        checkpoint_root(next(iter(sources.values())).sparkSession)
-    return {name: df.checkpoint(eager=True) for name, df in sources.items()}
+    copies = {}
+    for name, df in sources.items():
+        path = scratch_path(df.sparkSession, f"snapshot-{name}")
+        df.write.parquet(path)
+        copies[name] = df.sparkSession.read.schema(df.schema).parquet(path)
+    return copies
 
 
 def build_destination_star(s: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import clock_seconds, day_start, month_label, seconds_text, timestamp_text
-from wayfarer.operators.relational import constant_columns, with_group_count
+from wayfarer.operators.relational import constant_columns
 
 DESTINATION_COLUMNS = ["id", "name", "description", "open_time", "close_time",
                        "entry_price", "longitude", "latitude", "visit_count"]
@@ -62,35 +62,50 @@ def dim_users_text_dates(users: DataFrame) -> DataFrame:
                         timestamp_text("created_at").alias("tanggallengkap"))
 
 
+def _owned_routes(routes: DataFrame, users: DataFrame) -> DataFrame:
+    return (routes.where(F.col("id").isNotNull()).select(F.col("id").alias("route_id"), "user_id")
+                  .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi"))
+
+
+def _stops_at_known_places(route_details: DataFrame, destinations: DataFrame) -> DataFrame:
+    known = destinations.select(F.col("id").alias("destinations_id"))
+    return (route_details.select(F.col("id").alias("route_details_id"), "route_id",
+                                 F.col("destination_id").alias("destinations_id"))
+                         .join(known, "destinations_id", "left_semi"))
+
+
 def matched_stops(routes: DataFrame, route_details: DataFrame, users: DataFrame,
                   destinations: DataFrame) -> DataFrame:
     """Stored stops whose route, route owner and destination all exist.
 
     ``(route_id, user_id, route_details_id, destinations_id)``, one row per
     stored stop row (a replayed stop stays twice).  Each existence test is a
-    semi join, so a repeated id on the looked-up side never multiplies
-    stops; a hot destination is one key on the small side and its stop
-    partition can be split by adaptive skew handling.
+    semi join, so a repeated id on the looked-up side never multiplies stops.
     """
-    owned = (routes.select(F.col("id").alias("route_id"), "user_id")
-                   .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi"))
-    stops = route_details.select(F.col("id").alias("route_details_id"), "route_id",
-                                 F.col("destination_id").alias("destinations_id"))
-    known = destinations.select(F.col("id").alias("destinations_id"))
-    return (stops.join(known, "destinations_id", "left_semi")
-                 .join(owned, "route_id")
-                 .select("route_id", "user_id", "route_details_id", "destinations_id"))
+    return (_stops_at_known_places(route_details, destinations)
+            .join(_owned_routes(routes, users), "route_id")
+            .select("route_id", "user_id", "route_details_id", "destinations_id"))
 
 
 def routes_fact(routes: DataFrame, route_details: DataFrame, users: DataFrame,
                 destinations: DataFrame) -> DataFrame:
     """One row per matched stored stop, with constant measures and the route's
-    count of matched stops as ``total_destination``."""
-    rows = constant_columns(matched_stops(routes, route_details, users, destinations),
-                            {"user_count": 1, "route_count": 1})
-    return with_group_count(rows, "route_id", "total_destination").select(
-        "route_id", "user_id", "route_details_id", "destinations_id", "user_count",
-        "route_count", "total_destination")
+    count of matched stops as ``total_destination``.
+
+    Stops are counted per route with a partial aggregate, the count goes to
+    the route, and the stops meet their routes once; adaptive skew handling
+    can split the stops of a hot route.
+    """
+    stops = _stops_at_known_places(route_details, destinations)
+    per_route = stops.groupBy("route_id").agg(F.count(F.lit(1)).alias("__stops"))
+    # A route stored twice gives each of its stops twice.
+    owned = _owned_routes(routes, users).withColumn(
+        "__stored", F.count(F.lit(1)).over(Window.partitionBy("route_id")))
+    counted = owned.join(per_route, "route_id").select(
+        "route_id", "user_id", (F.col("__stops") * F.col("__stored")).alias("total_destination"))
+    return constant_columns(stops.join(counted, "route_id"), {"user_count": 1, "route_count": 1}).select(
+        "route_id", "user_id", "route_details_id", "destinations_id", "user_count", "route_count",
+        "total_destination")
 
 
 _MONTHS_SQL = "['Jan','Feb','Mar','Apr','Mei','Jun','Jul','Agu','Sep','Okt','Nov','Des']"

@@ -480,6 +480,14 @@ def stream_monthly_new_users(spark: SparkSession, base: str) -> DataFrame:
     return live.with_month_label(live.latest_values(spark, f"{root}/log", ["tahun", "month_no"]))
 
 
+def stream_route_planning_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Planning sessions kept from the stream of routes, late routes placed by their own time."""
+    root = scratch_path(spark, "stream-sessions")
+    live.run_available(live.start_session_log(_table_stream(spark, base, "routes"), f"{root}/log",
+                                              f"{root}/checkpoint"))
+    return live.latest_sessions(spark, f"{root}/log")
+
+
 # Cleaning steps shown on one table each ------------------------------------------
 
 def format_timestamps_text(spark: SparkSession, base: str) -> DataFrame:

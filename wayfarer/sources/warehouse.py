@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.session import scratch_path
+
 
 def table_location(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
@@ -37,8 +39,8 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse:
                    fmt: str = "parquet", protected: tuple[str, ...] = ()) -> DataFrame:
     """Write every table in order, replacing each whole; return the manifest.
 
-    Every plan is analysed before the first write, so a broken builder stops
-    the run before any table changes.  ``protected`` lists locations (the
+    All tables are first computed into a folder of this run, so an error in
+    any of them leaves every stored table as it was.  ``protected`` lists locations (the
     sources) that no table may be written into, over, or above.
     """
     for name in tables:
@@ -46,7 +48,9 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse:
         for p in (x.rstrip("/") for x in protected):
             if target == p or target.startswith(p + "/") or p.startswith(target + "/"):
                 raise ValueError(f"refusing to write {target}: it overlaps source location {p}")
-    for df in tables.values():
-        df.schema  # analysis happens here; errors surface before any write
-    locations = {name: replace_table(df, warehouse, name, fmt) for name, df in tables.items()}
+    run = scratch_path(spark, "publish")
+    for name, df in tables.items():
+        df.write.format(fmt).save(table_location(run, name))
+    locations = {name: replace_table(spark.read.format(fmt).schema(df.schema).load(table_location(run, name)),
+                                     warehouse, name, fmt) for name, df in tables.items()}
     return stored_counts(spark, locations, fmt)

@@ -10,12 +10,16 @@ checkpoint, so large key sets do not have to fit in memory.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wayfarer.functions.dates import hour_start, month_label, wall_time_instant
+from wayfarer.functions.dates import hour_start, month_label, wall_time_instant, wall_time_literal
+from wayfarer.operators.sequences import previous_row, running_max
+from wayfarer.plans.activity import SESSION_GAP_SECONDS
 from wayfarer.sources.tables import table_path
 
 
@@ -90,23 +94,16 @@ def latest_values(spark: SparkSession, changelog: str, keys) -> DataFrame:
     return latest.select(*keys, *[F.col("__v")[c].alias(c) for c in values])
 
 
-def hourly_stop_counts(route_details: DataFrame, watermark: str | None = None) -> DataFrame:
+def hourly_stop_counts(route_details: DataFrame) -> DataFrame:
     """Distinct stops per hour of creation and destination, late rows included.
 
-    Replays are dropped by id first.  Without ``watermark`` nothing is ever
-    forgotten, so a row arriving however late still updates its hour and a
-    replay however late is still dropped; state grows with the ids and
-    hours seen.  With ``watermark`` (say ``"7 days"``, beyond the latest
-    arrival expected) ids and hours older than that are evicted, which
-    bounds state; rows later than the watermark are then not counted.
+    Replays are dropped by id first.  Nothing is ever forgotten, so a row
+    arriving however late still updates its hour and a replay however late is
+    still dropped; state grows with the ids and hours seen.
     """
-    if watermark is None:
-        unique = route_details.dropDuplicates(["id"])
-    else:
-        unique = (route_details.withColumn("__event", wall_time_instant("created_at"))
-                  .withWatermark("__event", watermark).dropDuplicatesWithinWatermark(["id"]))
-    return (unique.groupBy(hour_start("created_at").alias("window_start"), "destination_id")
-                  .agg(F.count(F.lit(1)).alias("stops")))
+    return (route_details.dropDuplicates(["id"])
+            .groupBy(hour_start("created_at").alias("window_start"), "destination_id")
+            .agg(F.count(F.lit(1)).alias("stops")))
 
 
 def monthly_sign_ups(users: DataFrame) -> DataFrame:
@@ -125,30 +122,73 @@ def with_month_label(df: DataFrame) -> DataFrame:
 
 # Sessions -------------------------------------------------------------------------
 
-def planning_sessions(routes: DataFrame, gap: str = "30 minutes",
-                      watermark: str = "1 hour") -> DataFrame:
-    """Closed planning sessions of a stream of routes, per user.
-
-    Session windows merge routes of one user created at most ``gap`` apart,
-    placed by ``created_at`` even when they arrive out of order within
-    ``watermark``; a session is emitted once the watermark passes its end,
-    that is after ``gap`` of quiet.
+SESSION_LOG = ("user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, routes bigint, "
+               "batch_id bigint")
+
+
+def merge_sessions(parts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Join a user's sessions that lie at most ``gap_seconds`` apart; a single
+    route is a session that starts and ends at its own time."""
+    order, hour = ["session_start", "session_end"], hour_start("session_start")
+    # A struct equals another one with the same null, so routes without a user stay together.
+    rows = running_max(parts.withColumn("__user", F.struct("user_id")), "__user", order, hour, "session_end", "__reach")
+    rows = previous_row(rows, "__user", order, hour, ["__reach"], "__before")
+    gap = (F.unix_micros(wall_time_instant(F.col("session_start")))
+           - F.unix_micros(wall_time_instant(F.col("__before")["__reach"])))
+    rows = rows.withColumn("__first", F.when(
+        F.col("__before").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col("session_start")))
+    return (running_max(rows, "__user", order, hour, "__first", "__start")
+            .groupBy("user_id", "__start")
+            .agg(F.max("session_end").alias("session_end"), F.sum("routes").alias("routes"))
+            .select("user_id", F.col("__start").alias("session_start"), "session_end", "routes"))
+
+
+def start_session_log(routes: DataFrame, log: str, checkpoint: str, gap_seconds: int = SESSION_GAP_SECONDS,
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep every user's planning sessions up to date from a stream of routes.
+
+    Each micro-batch merges its routes into the sessions of the users it
+    touches and writes all sessions of those users to ``log/batch_id=N``.  A
+    route joins or merges sessions by its ``created_at`` however late it
+    arrives.  A replayed micro-batch overwrites its own folder and reads only
+    earlier ones, so no route counts twice.
     """
-    return (routes.where(F.col("created_at").isNotNull())
-            .withColumn("__event", wall_time_instant("created_at"))
-            .withWatermark("__event", watermark)
-            .groupBy("user_id", F.session_window("__event", gap).alias("__s"))
-            .agg(F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
-                 F.count(F.lit(1)).alias("routes"))
-            .select("user_id", "session_start", "session_end", "routes"))
-
-
-def start_append(df: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append a stream's rows to the Parquet table ``target``, exactly once."""
-    writer = (df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .outputMode("append"))
+    log = log.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = (batch.where(F.col("created_at").isNotNull())
+               .groupBy(F.col("user_id").cast("long").alias("user_id"), F.col("created_at").alias("session_start"))
+               .agg(F.count(F.lit(1)).alias("routes"))
+               .withColumn("session_end", F.col("session_start")).persist())
+        parts = new
+        if batch_id:
+            touched = new.select(F.col("user_id").alias("__touched")).distinct()
+            known = latest_sessions(batch.sparkSession, log, before_batch=batch_id)
+            parts = new.unionByName(known.join(touched, F.col("user_id").eqNullSafe(F.col("__touched")), "left_semi"))
+        merge_sessions(parts, gap_seconds).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        new.unpersist()
+
+    writer = routes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(target)
+    return writer.start()
+
+
+def latest_sessions(spark: SparkSession, log: str, before_batch: int | None = None,
+                    ended_before: dt.datetime | None = None) -> DataFrame:
+    """The newest state of every session in a session log.
+
+    ``ended_before``, a wall time at least one gap ago, leaves out sessions
+    that may still be open.
+    """
+    rows = spark.read.schema(SESSION_LOG).parquet(log)
+    if before_batch is not None:
+        rows = rows.where(F.col("batch_id") < before_batch)
+    newest = rows.groupBy(F.col("user_id").alias("__user")).agg(F.max("batch_id").alias("__newest"))
+    rows = rows.join(newest, F.col("user_id").eqNullSafe(F.col("__user")) & (F.col("batch_id") == F.col("__newest")),
+                     "left_semi")
+    if ended_before is not None:
+        rows = rows.where(F.col("session_end") < wall_time_literal(ended_before))
+    return rows.select("user_id", "session_start", "session_end", "routes")
 
 
 ROUTE_DETAILS_UNIQUE_SQL = "SELECT DISTINCT * FROM route_details"
