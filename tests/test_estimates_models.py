@@ -5,8 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from wayfarer import queries as q
 from wayfarer.plans import estimates, models
-from wayfarer.sources.tables import read_table
+from wayfarer.sources.tables import read_table, read_tables
 
 
 def test_planner_estimate_within_bound(spark, sf_small):
@@ -74,3 +75,14 @@ def test_location_clusters_separate_regions(spark):
     assert all(len(v) == 1 for v in by_region.values())
     assert len({next(iter(v)) for v in by_region.values()}) == 3
     assert max(r["distance_km"] for r in out) < 60
+
+
+def test_every_user_gets_ten_destinations_or_all_that_are_left(spark, sf_small):
+    recs = q.recommend_destinations_for_users(spark, sf_small).cache()
+    t = read_tables(spark, sf_small, ["routes", "route_details", "destinations", "users"])
+    planned = {r["user_id"]: r["n"] for r in models.planned_counts(t["routes"], t["route_details"], t["destinations"])
+               .groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = t["destinations"].select("id").distinct().count()
+    lists = recs.groupBy("user_id").agg(F.countDistinct("destination_id").alias("n"), F.max("rank").alias("last"))
+    assert {r["user_id"]: (r["n"], r["last"]) for r in lists.collect()} == {
+        r["id"]: (min(10, total - planned.get(r["id"], 0)),) * 2 for r in t["users"].select("id").collect()}

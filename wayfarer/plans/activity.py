@@ -387,8 +387,8 @@ FROM s GROUP BY 1
 
 def visit_start_heatmap(route_details: DataFrame, routes: DataFrame) -> DataFrame:
     """Distinct planned stops by weekday of the route's creation (1 = Sunday
-    to 7 = Saturday) and planned start hour (0 to 23), for staffing by day
-    and hour; stops of unknown routes or without a readable start are left out."""
+    to 7 = Saturday) and planned start hour (0 to 23), to see on which days
+    people plan which hours; stops of unknown routes or without a readable start are left out."""
     stops = (route_details.select("id", "route_id", clock_seconds("visit_start").alias("__s"))
              .where(F.col("__s").isNotNull()).distinct())
     made = routes.select(F.col("id").alias("route_id"), F.dayofweek("created_at").alias("weekday"))

@@ -434,11 +434,11 @@ def nearest_destinations(spark: SparkSession, base: str) -> DataFrame:
 # Learned features ---------------------------------------------------------------
 
 def recommend_destinations_for_users(spark: SparkSession, base: str) -> DataFrame:
-    """For every user with planned stops, ten unplanned destinations scored by implicit-feedback
-    ALS.
+    """For every user, ten unplanned destinations scored by implicit-feedback ALS; users without
+    planned stops get the most planned ones.
     """
     return models.recommend_destinations_for_users(**read_tables(
-        spark, base, ["routes", "route_details", "destinations"]))
+        spark, base, ["routes", "route_details", "destinations", "users"]))
 
 
 def cluster_destinations_by_location(spark: SparkSession, base: str) -> DataFrame:
@@ -529,7 +529,7 @@ def visit_start_hours(spark: SparkSession, base: str) -> DataFrame:
 
 def visit_start_heatmap(spark: SparkSession, base: str) -> DataFrame:
     """Distinct planned stops by weekday of the route's creation (1 = Sunday to 7 = Saturday) and
-    planned start hour (0 to 23), for staffing by day and hour; stops of unknown routes or
+    planned start hour (0 to 23), to see on which days people plan which hours; stops of unknown routes or
     without a readable start are left out.
     """
     return activity.visit_start_heatmap(_t(spark, base, "route_details"), _t(spark, base, "routes"))
