@@ -209,11 +209,23 @@ def test_personal_data_is_found_and_replaced(spark):
 
 def test_a_word_that_only_occurs_with_an_entity_is_removed(spark):
     # A made-up person's nickname, always beside the same made-up address.
-    texts = ["the well known zorbinator at z@z.example wrote this"] * 2 + ["the well known cat wrote this"] * 20
+    texts = ["the well known zorbinator at z@z.example wrote this", "the well known zorbinator at z@z.example wrote"]
+    texts += [f"the well known cat wrote this {i}" for i in range(20)]
     found = personal_data.find_personal_data(table(spark, texts)).where("doc_id = 0").first()
     assert [texts[0][s.start:s.end] for s in found.disclosing if s.kind == "removed"] == ["zorbinator"]
 
 
+def test_disclosing_words_are_found_anywhere_in_a_document(spark):
+    # Made-up letters: the name greets, the address signs off, and the name ends one text.
+    far = "the cat wrote this " * 20
+    texts = [f"Zorbinator, {far}z@z.example", f"Dear 😀 zorbinator {far}Z@z.example 1 ZORBINATOR"]
+    texts += [f"only copied {far}c@c.example"] * 3 + [f"{far}{i}" for i in range(20)]
+    found = {r.doc_id: r.disclosing for r in personal_data.find_personal_data(table(spark, texts)).collect()}
+    assert [[texts[i][s.start:s.end] for s in found[i]] for i in range(3)] == [
+        ["Zorbinator"], ["zorbinator", "ZORBINATOR"], []]
+    assert "zorbinator" not in personal_data.sanitise(table(spark, texts)).where("doc_id = 1").first().text.lower()
+
+
 def test_credentials_many_owners_have_are_examples(spark):
     # Made-up credentials.
     shared, own = "AKIA" + "EXAMPLE" * 2, "token = 'abcdef-123456789'"

@@ -8,18 +8,19 @@ as a share of the entity's own information content, and words above a
 threshold are generalised or removed (after Sanchez and Batet, "C-sanitized",
 2016).
 
-Everything runs as DataFrame expressions.  Co-occurrence is taken in a window
-of text around each entity, so its volume grows with the number of entities
-and not with the square of a document's length; word frequencies are counted
-over the whole corpus.
+Everything runs as DataFrame expressions.  A word counts wherever it stands in
+a document, since a name in the greeting tells as much as one in the signature.
+Each distinct text counts once: in copies of one text every word goes along with
+every entity, which says nothing about them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfarer.llm.spans import match_positions, of_kind, with_matches
+from wayfarer.llm.exact_dedup import text_digest
+from wayfarer.llm.spans import with_matches
 from wayfarer.llm.tables import stored
 
 # Leftmost matches of these are checked further below.  Possessive quantifiers
@@ -35,9 +36,8 @@ PATTERNS = {
 }
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
-WINDOW = 80            # characters of context on either side of an entity
 WORD = r"\p{L}{3,}+"   # words that can disclose
-MIN_TOGETHER = 2       # documents that show a word with an entity, below which nothing is estimated
+MIN_TOGETHER = 2       # distinct texts that hold a word and an entity, below which nothing is estimated
 GENERALISE_AT = 0.75   # shares of an entity's information that a word may not reveal
 REMOVE_AT = 0.9
 
@@ -50,7 +50,10 @@ def _digits(value: Column) -> Column:
 
 
 def _entities(texts: DataFrame) -> DataFrame:
-    """The table's ``text`` replaced by its checked entities and their context."""
+    """``(doc_id, digest, entities, rest)``: each text's checked entities.
+
+    ``rest`` is the text with blanks in their place, null if there are none.
+    """
     found = with_matches(texts, "text", PATTERNS)
     valid = {
         "email": lambda s: F.lit(True),
@@ -59,78 +62,101 @@ def _entities(texts: DataFrame) -> DataFrame:
         "phone": lambda s: F.length(_digits(s["value"])).between(8, 15),
     }
 
-    def with_context(kind: str) -> Column:
+    def checked(kind: str) -> Column:
         return F.transform(F.filter(F.col(kind), valid[kind]), lambda s: F.struct(
             F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-            F.xxhash64(F.lit(kind), F.lower(s["value"])).alias("entity"),
-            F.greatest(s["start"] - WINDOW, F.lit(0)).alias("before_at"),
-            F.substring(F.col("text"), F.greatest(s["start"] - WINDOW, F.lit(0)) + 1,
-                        F.least(s["start"], F.lit(WINDOW))).alias("before"),
-            F.substring(F.col("text"), s["end"] + 1, F.lit(WINDOW)).alias("after")))
+            F.xxhash64(F.lit(kind), F.lower(s["value"])).alias("entity")))
 
-    return found.select("doc_id", F.concat(*[with_context(kind) for kind in PATTERNS]).alias("entities"))
+    rest = F.aggregate("entities", F.col("text"), lambda text, s: F.overlay(
+        text, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1))
+    return (found.select("doc_id", "text", F.concat(*[checked(kind) for kind in PATTERNS]).alias("entities"))
+            .select("doc_id", text_digest(F.col("text")).alias("digest"), "entities",
+                    F.when(F.size("entities") > 0, rest).alias("rest")))
 
 
-def _context_words(entities: DataFrame) -> DataFrame:
-    """``(doc_id, entity, word, start, end)`` for each whole word near an entity."""
-    near = entities.select("doc_id", F.explode("entities").alias("e")).select("doc_id", "e.*")
-    # A word cut by the window's edge is none; one that touches the entity is part of it.
-    before = r"(?<=[^\p{L}])" + WORD + r"(?=[^\p{L}])"
-    sides = [near.select("doc_id", "entity", F.col("before_at").alias("at"), F.col("before").alias("context")),
-             near.select("doc_id", "entity", F.col("end").alias("at"), F.col("after").alias("context"))]
-    both = sides[0].unionByName(sides[1])
-    return (both.select("doc_id", "entity", "at", F.explode(match_positions(F.col("context"), before)).alias("w"))
-            .select("doc_id", "entity", F.lower("w.value").alias("word"),
-                    (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end")))
+def _distinct_words(text: Column) -> Column:
+    # Words are lowered one by one: lowering a whole text can split some.
+    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))), F.lower))
 
 
-def disclosing_words(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """``(entity, word, disclosure)`` of words at or above ``GENERALISE_AT``.
+def disclosing_words(texts: DataFrame, entities: DataFrame, holding: DataFrame) -> DataFrame:
+    """``(digest, word, disclosure)`` of words at or above ``GENERALISE_AT``.
 
-    With ``n`` documents in all, disclosure is
+    ``holding`` has the distinct texts with entities.  With ``n`` distinct
+    texts in all, disclosure is
     ``log(n * n(w, e) / (n(w) * n(e))) / log(n / n(e))``: 1 for a word that
-    never occurs without the entity, 0 for an unrelated one.
+    never occurs without the entity, 0 for an unrelated one.  Of several
+    entities in a text the one that a word discloses most counts.
     """
-    n = texts.count()
-    together = words.select("doc_id", "entity", "word").distinct()
-    pairs = together.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("n_both")).where(
-        F.col("n_both") >= MIN_TOGETHER)
-    entity_docs = (words.select("doc_id", "entity").distinct().groupBy("entity")
-                   .agg(F.count(F.lit(1)).alias("n_entity")))
-    word_docs = (texts.select(F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
-        .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
+    n = entities.select("digest").distinct().count()
+    held = holding.select("digest", F.explode("entities.entity").alias("entity")).distinct()
+    # Entities that stand in the same texts, like the addresses of one list,
+    # have the same disclosing words and are counted as one.
+    together = (held.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("digest")).alias("low"),
+        F.bit_xor(F.xxhash64("digest", F.lit(1))).alias("high")).where(F.col("n_entity") >= MIN_TOGETHER))
+    same = ["n_entity", "low", "high"]
+    holders = stored(held.join(together, "entity").select("digest", *same).distinct(), "entity-texts")
+    pairs = (holding.select("digest", "rest").join(holders, "digest")
+             .select(*same, F.explode(_distinct_words(F.col("rest"))).alias("word"))
+             .groupBy(*same, "word").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= MIN_TOGETHER))
+    # One document of each text without entities; only its id meets the texts.
+    single = entities.where(F.col("rest").isNull()).groupBy("digest").agg(F.max("doc_id").alias("doc_id"))
+    others = texts.join(single.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select("text")
+    word_texts = (others.unionByName(holding.select(F.col("rest").alias("text")))
+                  .select(F.explode(_distinct_words(F.col("text"))).alias("word"))
+                  .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
     information = F.log(F.lit(n) / F.col("n_entity"))
     mutual = F.log(F.lit(n) * F.col("n_both") / (F.col("n_word") * F.col("n_entity")))
-    return (pairs.join(entity_docs, "entity").join(word_docs, "word")
-            .select("entity", "word", F.when(information > 0, mutual / information).alias("disclosure"))
+    told = (pairs.join(word_texts, "word")
+            .select(*same, "word", F.when(information > 0, mutual / information).alias("disclosure"))
             .where(F.col("disclosure") >= GENERALISE_AT))
+    return told.join(holders, same).groupBy("digest", "word").agg(F.max("disclosure").alias("disclosure"))
+
+
+def _word_places(holding: DataFrame) -> DataFrame:
+    """``(digest, word, start, end)`` of every word outside the entities."""
+    rest = F.col("rest")
+    steps = F.zip_with(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0)), F.split(rest, WORD, -1),
+                       lambda word, gap: F.struct(word.alias("word"), F.length(gap).alias("gap")))
+    so_far = Window.partitionBy("digest").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    return (holding.select("digest", F.posexplode(steps).alias("pos", "step")).where(F.col("step.word").isNotNull())
+            .withColumn("end", F.sum(F.col("step.gap") + F.length("step.word")).over(so_far).cast("int"))
+            .select("digest", F.lower("step.word").alias("word"),
+                    (F.col("end") - F.length("step.word")).alias("start"), "end"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, spans, disclosing)`` for every document.
 
     ``spans`` holds ``(kind, start, end)`` of the entities, by kind (e-mail,
-    IP, card, phone) and then position; ``disclosing`` holds the words to
-    generalise (kind ``general``) or remove (``removed``) by position.  Ends
-    are exclusive and positions count code points.  A null or empty text has
-    no spans.  Ids should be unique; of rows that repeat an id each keeps its
-    own entities, and they share the disclosing words.
+    IP, card, phone) and then position; ``disclosing`` holds every occurrence
+    of the words to generalise (kind ``general``) or remove (``removed``) by
+    position.  Ends are exclusive and positions count code points.  A null or
+    empty text has no spans.  Ids should be unique; rows that repeat an id each
+    keep their own spans.  Near copies count as different texts, so a corpus
+    should be rid of them first.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     entities = stored(_entities(texts), "personal-data")
-    words = _context_words(entities.where(F.size("entities") > 0))
-    told = disclosing_words(texts, words)
+    holding = stored(entities.where(F.col("rest").isNotNull()).select("digest", "entities", "rest")
+                     .dropDuplicates(["digest"]), "texts-with-entities")
+    told = stored(disclosing_words(texts, entities, holding), "disclosing-words")
     kind = F.when(F.col("disclosure") >= REMOVE_AT, "removed").otherwise("general")
-    flagged = (words.join(told, ["entity", "word"])
-               .groupBy("doc_id", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-               .groupBy("doc_id").agg(F.sort_array(F.collect_list(
+    flagged = (_word_places(holding.join(told.select("digest").distinct(), "digest", "left_semi"))
+               .join(told, ["digest", "word"])
+               .groupBy("digest").agg(F.sort_array(F.collect_list(
                    F.struct("start", "end", kind.alias("kind")))).alias("disclosing")))
     own = F.transform("entities", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
                                                      s["end"].alias("end")))
-    extra = F.transform(F.coalesce("disclosing", F.array().cast("array<struct<start:int,end:int,kind:string>>")),
-                        lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return entities.join(flagged, "doc_id", "left").select("doc_id", own.alias("spans"), extra.alias("disclosing"))
+    none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
+    extra = F.transform(F.coalesce("disclosing", none), lambda s: F.struct(
+        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    # Texts without entities, the most by far, have no disclosing words either and stay where they are.
+    found = entities.where(F.col("rest").isNotNull()).join(flagged, "digest", "left").select(
+        "doc_id", "entities", "disclosing")
+    clean = entities.where(F.col("rest").isNull()).select("doc_id", "entities", none.alias("disclosing"))
+    return found.unionByName(clean).select("doc_id", own.alias("spans"), extra.alias("disclosing"))
 
 
 def sanitised_text(text: Column, spans: Column) -> Column:

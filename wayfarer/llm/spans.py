@@ -24,11 +24,6 @@ def with_matches(df: DataFrame, text_col: str, patterns: dict[str, str]) -> Data
     return hits.withColumns({name: _positions(F.col(name), F.col(text_col), p) for name, p in patterns.items()})
 
 
-def match_positions(text: Column, pattern: str) -> Column:
-    """The same array as one expression, for short texts."""
-    return _positions(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), text, pattern)
-
-
 def _positions(hits: Column, text: Column, pattern: str) -> Column:
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
