@@ -169,6 +169,28 @@ def test_benchmark_items_with_edits_are_found(spark):
     assert decontamination.without_benchmark(docs, bench).count() == len(ODD) + 1
 
 
+def test_a_false_hit_hides_no_benchmark_item():
+    # A made-up item whose first words repeat, and a copy where only the repetition is unharmed.
+    item = "which of the things which of the " + " ".join(words(12, 4))
+    copy = item.replace("which of the things", "what of the thing", 1)
+    for before in ("", "some words before "):
+        found = decontamination.Finder([(1, item)]).matches(before + copy + " and after")
+        assert [(i, edits) for i, _, _, edits in found] == [(1, 4)]
+
+
+def test_every_item_within_its_budget_is_found():
+    r = random.Random(6)
+    for _ in range(300):
+        item = " ".join(r.choices(["which", "of", "the", "things", "a"], k=25))
+        copy = list(item)
+        for _ in range(decontamination.edit_budget(len(item))):
+            copy[r.randrange(len(copy))] = r.choice(["", "x", "e", "t"])
+        text = " ".join(r.choices(["which", "of", "the"], k=9)) + " " + "".join(copy) + " of the things"
+        least = decontamination.Pattern(item).best_end(text)[0]
+        found = decontamination.Finder([(1, item)]).matches(text)
+        assert bool(found) == (least <= decontamination.edit_budget(len(item)))
+
+
 def test_edit_distance_equals_the_table():
     r = random.Random(2)
     for _ in range(100):

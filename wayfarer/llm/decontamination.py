@@ -95,17 +95,20 @@ class Finder:
 
     def matches(self, text: str) -> list[tuple[int, int, int, int]]:
         """``(item, start, end, edits)`` of each item's best match, in ``plain(text)``."""
-        best, done = {}, defaultdict(lambda: -1)
+        best, checked = {}, set()
         for end, (n, found) in self.automaton.iter(text):
             for item_id, at in found:
                 length = len(self.items[item_id])
                 budget = edit_budget(length)
-                begin = end + 1 - n - at
-                # Hits of one occurrence lie within the budget of each other.
-                if begin + budget <= done[item_id] or best.get(item_id, (1,))[0] == 0:
+                # A hit tells where the item begins to within the budget.  Hits
+                # come in any order of that, so beginnings are checked in cells:
+                # one check covers every occurrence that a hit in its cell can mean.
+                cell = (end + 1 - n - at) // (budget + 1)
+                if (item_id, cell) in checked or best.get(item_id, (1,))[0] == 0:
                     continue
-                lo, hi = max(0, begin - budget), begin + length + budget
-                done[item_id] = begin + 2 * budget
+                checked.add((item_id, cell))
+                first = cell * (budget + 1)
+                lo, hi = max(0, first - budget), max(0, first + length + 2 * budget)
                 edits, stop = self.forward[item_id].best_end(text[lo:hi])
                 if edits <= budget and edits < best.get(item_id, (budget + 1,))[0]:
                     back = text[max(0, lo + stop - length - budget):lo + stop][::-1]
