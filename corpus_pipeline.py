@@ -17,9 +17,12 @@ from wayfarer.sources.tables import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language the labelled ones teach; missing labels are filled in."""
+    """Documents in a language the labelled ones teach; missing labels are filled in.
+
+    A text with most letters in scripts that none of those languages uses goes.
+    """
     found = language_id.identify_languages(docs, language_id.learn(docs))
-    return (found.where(F.col("lang_pred") != language_id.UNKNOWN)
+    return (found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("known_script") >= 0.5))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 
 

@@ -128,6 +128,16 @@ def test_language_spans_and_texts_without_letters(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_texts_in_scripts_of_no_learned_language_are_dropped(spark):
+    import corpus_pipeline
+    english, russian = "the dog and the cat are not sleeping ", "собака и кошка не спят "
+    docs = table(spark, [english * 5] * 8).union(
+        spark.createDataFrame([(20, russian, None, "s", 0.5), (21, "我们今天去公园散步", None, "s", 0.5),
+                               (22, english + "собака", None, "s", 0.5), (23, russian * 3 + "dog", None, "s", 0.5)], DOCS))
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.with_language(spark, docs, "").collect()}
+    assert kept == {i: "en" for i in [*range(8), 22]}
+
+
 def test_best_path_equals_all_paths():
     r = np.random.default_rng(0)
     for _ in range(40):

@@ -126,11 +126,14 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
 
 class WordScorer:
-    """Scores of a word for each language, kept for words seen before."""
+    """Scores of a word for each language, kept for words seen before.
+
+    The last column is 1 for words in a script that some language uses, else 0.
+    """
 
     def __init__(self, model: Model):
         self.model, self.index = model, {}
-        self.table = np.zeros((0, len(model.languages)), np.float32)
+        self.table = np.zeros((0, len(model.languages) + 1), np.float32)
 
     def _score(self, words: list[str]) -> np.ndarray:
         groups, word = letter_groups(words)
@@ -138,12 +141,14 @@ class WordScorer:
         scores = np.stack([np.bincount(word, column, len(words)) for column in self.model.weights[groups].T], 1)
         # Groups overlap, so a word counts as about one group for each four letters.
         scores *= (np.minimum(4.0, 1 + np.fromiter(map(len, words), float, len(words)) / 4) / n)[:, None]
+        known = np.zeros((len(words), 1), np.float32)
         for name in set(map(script, words)):
             fits = self.model.scripts.get(name)
             rows = np.array([script(w) == name for w in words])
             # A script that no language was learned in says nothing.
-            scores[rows] = np.where(fits, scores[rows], -50.0) if fits is not None and fits.any() else 0.0
-        return (scores - scores.max(1, keepdims=True)).astype(np.float32)
+            known[rows] = fits is not None and fits.any()
+            scores[rows] = np.where(fits, scores[rows], -50.0) if known[rows].any() else 0.0
+        return np.hstack([(scores - scores.max(1, keepdims=True)).astype(np.float32), known])
 
     def __call__(self, words: list[str]) -> np.ndarray:
         new = list(set(words).difference(self.index))
@@ -205,7 +210,7 @@ def best_path(scores: np.ndarray, starts: np.ndarray, penalty: float, block: int
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
-FOUND = {"lang_pred": StringType(), "score": DoubleType(), "spans": ArrayType(StructType([
+FOUND = {"lang_pred": StringType(), "score": DoubleType(), "known_script": DoubleType(), "spans": ArrayType(StructType([
     StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("lang", StringType())]))}
 # Words decided in one go; texts are never cut.
 WORDS_AT_ONCE = 100_000
@@ -234,13 +239,15 @@ def _lower(text: str) -> str:
 
 def identify_languages(docs: DataFrame, model: Model, text_col: str = "text",
                        keep: Iterable[str] | None = None) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``spans``; no row moves.
+    """``docs`` with ``lang_pred``, ``score``, ``known_script`` and ``spans``; no row moves.
 
     ``lang_pred`` has the most letters among the text's spans, ``score`` is its
     share of them times how clearly its words speak for it, and ``spans`` are
-    ``(start, end, lang)`` in code points.  A null text or one without letters
-    is ``und`` with score 0 and no spans, and so is every text if the model
-    knows no language.  ``keep`` names the columns to return, all by default;
+    ``(start, end, lang)`` in code points.  ``known_script`` is the share of
+    letters in scripts that a learned language uses; where it is low, the text
+    is in none of the languages, whatever ``lang_pred`` says.  A null text or
+    one without letters is ``und`` with both shares 0 and no spans, and so is
+    every text if the model knows no language.  ``keep`` names the columns to return, all by default;
     earlier columns with the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -250,7 +257,8 @@ def identify_languages(docs: DataFrame, model: Model, text_col: str = "text",
         flat = [w for ws in words for w in ws]
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(sizes)
-        scores = scorer(flat)
+        scored = scorer(flat)
+        scores, known = scored[:, :-1], scored[:, -1]
         path = best_path(scores, ends - sizes, SWITCH_PENALTY)
         letters = np.fromiter(map(len, flat), np.int64, len(flat))
         languages, rows = scorer.model.languages, []
@@ -260,13 +268,14 @@ def identify_languages(docs: DataFrame, model: Model, text_col: str = "text",
             own = scores[a:b][path[a:b] == best].sum(0)
             sure = 1 / np.exp(np.clip(own - own[best], -60, 0)).sum()
             rows.append((languages[best], float(by_language[best] / by_language.sum() * sure),
+                         float(known[a:b] @ letters[a:b] / letters[a:b].sum()),
                          _spans(text, path[a:b], languages)))
         return rows
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = WordScorer(shared.value)
         for batch in in_slices(batches):
-            result = [(UNKNOWN, 0.0, [])] * batch.num_rows
+            result = [(UNKNOWN, 0.0, 0.0, [])] * batch.num_rows
             places, texts, words, held = [], [], [], 0
             for i, value in enumerate(batch.column(text_at)):
                 text = value.as_py() or ""
@@ -283,7 +292,8 @@ def identify_languages(docs: DataFrame, model: Model, text_col: str = "text",
             if texts:
                 for place, row in zip(places, decide(texts, words, scorer)):
                     result[place] = row
-            new = [pa.array(c, t) for c, t in zip(list(zip(*result)) or [()] * 3, (pa.string(), pa.float64(), _SPANS))]
+            new = [pa.array(c, t) for c, t in zip(list(zip(*result)) or [()] * 4, (
+                pa.string(), pa.float64(), pa.float64(), _SPANS))]
             yield pa.RecordBatch.from_arrays(batch.columns[:len(kept)] + new, [*kept, *FOUND])
 
     schema = StructType([docs.schema[c] for c in kept] + [
