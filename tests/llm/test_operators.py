@@ -40,6 +40,13 @@ def test_exact_duplicates_keep_the_largest_id(spark):
     assert found[4].text_sha256 == hashlib.sha256(b"one").hexdigest()
 
 
+def test_rows_that_repeat_an_id_lose_only_copies(spark):
+    rows = [(1, "twice"), (1, "twice"), (2, "copied"), (2, "own"), (3, "copied"), (None, "without id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_dedup.without_exact_duplicates(docs).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [("copied", 3), ("own", 2), ("twice", 1), ("without id", None)]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base, other = words(120, 1), words(90, 2)
     r = random.Random(3)

@@ -61,11 +61,22 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; all columns stay.
+    """``docs`` with one row of each text; all columns stay.
 
-    Only ids of dropped rows meet the documents; hashing that side keeps the
-    wide rows unsorted.
+    Rows are dropped by id and text, so an id that comes with several texts
+    loses only those that another row keeps, and of rows that repeat both one
+    stays.  Only ids and digests of dropped rows meet the documents; hashing
+    that side keeps the wide rows unsorted.
     """
-    dropped = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(
-        F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(dropped.hint("shuffle_hash"), id_col, "left_anti").select(docs.columns)
+    surplus = stored(exact_duplicates(docs, id_col, text_col).groupBy("doc_id", "text_sha256", "kept")
+                     .agg(F.count(F.lit(1)).alias("n")).where(~F.col("kept") | (F.col("n") > 1))
+                     .select(F.col("doc_id").alias(id_col), F.col("text_sha256").alias("__digest"), "kept"),
+                     "surplus-copies")
+    pair = [id_col, "__digest"]
+    digested = docs.withColumn("__digest", text_digest(F.col(text_col)))
+    result = digested.join(surplus.select(pair).hint("shuffle_hash"), pair, "left_anti").select(docs.columns)
+    repeated = surplus.where("kept").select(pair)
+    if repeated.isEmpty():
+        return result
+    once = digested.join(repeated.hint("shuffle_hash"), pair, "left_semi").dropDuplicates(pair)
+    return result.unionByName(once.select(docs.columns))
