@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import (credentials, decontamination, exact_dedup, language_id, near_dedup, packing, personal_data,
-                          token_counts, tokens, url_filter, warc)
+from wayfarer.llm import (credentials, decontamination, divergence, exact_dedup, language_id, near_dedup, packing,
+                          personal_data, simhash, token_counts, tokens, url_filter, warc)
 from wayfarer.llm.spans import spans_text
 from wayfarer.llm.tables import stored
 from wayfarer.session import scratch_path
@@ -124,3 +124,13 @@ def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """For each document, its group of near duplicates and whether it is kept."""
     return near_dedup.near_duplicates(read_table(spark, base, "documents"), words=4)
+
+
+def similar_fingerprint_documents(spark: SparkSession, base: str) -> DataFrame:
+    """For each document, its fingerprint and the group of those close to it."""
+    return simhash.fingerprint_groups(read_table(spark, base, "documents"), words=4)
+
+
+def divergent_sources(spark: SparkSession, base: str) -> DataFrame:
+    """For each source of a language, how far its wording is from others, and its typical terms."""
+    return divergence.source_divergence(read_table(spark, base, "documents"))
