@@ -64,6 +64,31 @@ def test_an_error_in_one_table_leaves_all_stored_ones(spark, tmp_path):
     assert [spark.read.parquet(f"{wh}/{name}").count() for name in ("first", "last")] == [3, 4]
 
 
+def test_published_files_keep_their_order_and_the_old_table(spark, sf_small, tmp_path):
+    sources = read_tables(spark, sf_small, jobs.DESTINATION_SOURCES)
+    wh = tmp_path / "wh"
+    fact = jobs.build_destination_star(sources)["destination_fact"]
+    publish_tables(spark, {"destination_fact": spark.range(3)}, str(wh))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        publish_tables(spark, {"destination_fact": fact}, str(wh))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted((wh / "destination_fact").glob("part-*.parquet"))
+    ids = [r[0] for f in files for r in spark.read.parquet(str(f)).select("destinations_id").collect()]
+    assert len(files) > 1 and ids == sorted(ids) and len(ids) == fact.count()
+    assert [spark.read.parquet(str(p)).count() for p in wh.glob("_replaced-*/destination_fact")] == [3]
+
+
+def test_no_job_writes_over_the_files_it_reads(spark, tmp_path):
+    for name in ("users", "routes"):
+        spark.range(3).write.parquet(str(tmp_path / name))
+    sources = {name: spark.read.parquet(str(tmp_path / name)) for name in ("users", "routes")}
+    with pytest.raises(ValueError, match="refusing"):
+        jobs.clean_sources(spark, sources, str(tmp_path))
+    assert sorted(os.listdir(tmp_path)) == ["routes", "users"]
+
+
 def test_staging_validates_before_writing(spark, sf_small, tmp_path):
     sources = read_tables(spark, sf_small, SOURCE_TABLES)
     broken = dict(sources, users=sources["users"].drop("email"),

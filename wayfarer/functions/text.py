@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def email_key(c) -> Column:
-    """Email without edge white space (any Unicode white space, the no-break
+def edge_key(c) -> Column:
+    """Text without edge white space (any Unicode white space, the no-break
     space included), lower-cased; inner characters kept."""
     c = F.col(c) if isinstance(c, str) else c
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
+email_key = edge_key
+
+
+def spaced_key(c) -> Column:
+    """As ``edge_key``, with every run of inner white space as one blank."""
+    return F.regexp_replace(edge_key(c), r"(?U)\s+", " ")
+
+
 def _name_key_value(text: str | None) -> str | None:
     if text is None:
         return None

@@ -4,24 +4,23 @@ the incremental user dimension.
 Each job reads its sources once, computes every table before it
 replaces one, replaces each warehouse table whole and returns a manifest of what is
 now stored.  A rerun on unchanged sources, or after a stop part-way through,
-leaves the same tables: every write is a whole-table overwrite of
-deterministic rows.
+leaves the same tables.  The files that sources are read from are never
+written over.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from wayfarer.functions.dates import wall_time_literal
 from wayfarer.operators.cleaning import clean_table
 from wayfarer.operators.quality import duplicate_count, null_counts
 from wayfarer.plans import destination_star as ds
 from wayfarer.plans import route_star as rs
-from wayfarer.session import scratch_path
+from wayfarer.session import stored_copy
 from wayfarer.sources.schemas import require_columns
-from wayfarer.sources.warehouse import publish_tables, replace_table, table_location
+from wayfarer.sources.warehouse import path_exists, publish_tables, replace_table, source_files, table_location
 
 DESTINATION_SOURCES = ("destinations", "categories", "facilities", "destination_facilities",
                        "destination_addresses", "provinces", "cities", "subdistricts",
@@ -38,12 +37,7 @@ def snapshot(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     tables different views, and losing an executor re-reads the copy,
     not the source.
     """
-    copies = {}
-    for name, df in sources.items():
-        path = scratch_path(df.sparkSession, f"snapshot-{name}")
-        df.write.parquet(path)
-        copies[name] = df.sparkSession.read.schema(df.schema).parquet(path)
-    return copies
+    return {name: stored_copy(df, f"snapshot-{name}") for name, df in sources.items()}
 
 
 def build_destination_star(s: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -76,7 +70,7 @@ def refresh_destination_star(spark: SparkSession, sources: dict[str, DataFrame],
     picked = {n: sources[n] for n in DESTINATION_SOURCES}
     s = snapshot(picked) if consistent_read else picked
     tables = build_destination_star(s)
-    manifest = publish_tables(spark, tables, warehouse, protected=protected)
+    manifest = publish_tables(spark, tables, warehouse, protected=(*protected, *source_files(picked.values())))
     fact = spark.read.parquet(table_location(warehouse, "destination_fact"))
     quality = f"{warehouse.rstrip('/')}/quality"
     replace_table(null_counts(fact), quality, "destination_fact_null_counts")
@@ -105,7 +99,8 @@ def refresh_route_star(spark: SparkSession, sources: dict[str, DataFrame], wareh
     require_columns({n: sources[n] for n in ROUTE_SOURCES})
     picked = {n: sources[n] for n in ROUTE_SOURCES}
     s = snapshot(picked) if consistent_read else picked
-    return publish_tables(spark, build_route_star(s), warehouse, protected=protected)
+    return publish_tables(spark, build_route_star(s), warehouse,
+                          protected=(*protected, *source_files(picked.values())))
 
 
 def clean_sources(spark: SparkSession, sources: dict[str, DataFrame], target: str) -> DataFrame:
@@ -124,11 +119,9 @@ def change_time(users: DataFrame):
 
 def _latest_mark(spark: SparkSession, state: str):
     """``(version, mark)`` of the last committed merge, or ``(0, None)``."""
-    try:
-        log = spark.read.parquet(f"{state}/marks")
-    except AnalysisException:
+    if not path_exists(spark, f"{state}/marks"):
         return 0, None
-    row = log.orderBy(F.col("version").desc()).select("version", "mark").first()
+    row = spark.read.parquet(f"{state}/marks").orderBy(F.col("version").desc()).select("version", "mark").first()
     return (0, None) if row is None else (row["version"], row["mark"])
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.operators import cleaning
-from wayfarer.plans import activity, dashboard, estimates, jobs, models, network, places
+from wayfarer.plans import (activity, dashboard, estimates, home_places, jobs, merging, models, network, opening_hours,
+                            places)
 from wayfarer.plans import destination_star as ds
 from wayfarer.plans import quality_reports as qr
 from wayfarer.plans import route_star as rs
@@ -543,3 +544,32 @@ def destination_dwell_outliers(spark: SparkSession, base: str) -> DataFrame:
 def underpriced_routes(spark: SparkSession, base: str) -> DataFrame:
     """Routes priced below the summed entry fees of their known stops."""
     return activity.underpriced_routes(**read_tables(spark, base, ["routes", "route_details", "destinations"]))
+
+
+# Places and travellers --------------------------------------------------------------
+
+def destination_opening_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Opening and closing minute of each destination, read from free text."""
+    return opening_hours.destination_opening_hours(_t(spark, base, "destinations"))
+
+
+def stops_outside_opening_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Planned visits during which the destination is closed, with the seconds."""
+    return opening_hours.stops_outside_opening_hours(_t(spark, base, "route_details"), _t(spark, base, "destinations"))
+
+
+def resolve_user_home_cities(spark: SparkSession, base: str) -> DataFrame:
+    """The city and province records that each user's typed home matches."""
+    return home_places.resolve_user_home_cities(**read_tables(spark, base, ["users", "cities", "provinces"]))
+
+
+def travel_flows_between_provinces(spark: SparkSession, base: str) -> DataFrame:
+    """Planned stops and travellers from each home province to each destination province."""
+    return home_places.travel_flows_between_provinces(**read_tables(
+        spark, base, ["route_details", "routes", "users", "cities", "provinces", "destination_addresses"]))
+
+
+def merge_duplicate_destinations(spark: SparkSession, base: str) -> DataFrame:
+    """Merge destinations that were collected twice, and sum up what then points at each."""
+    return merging.merge_duplicate_destinations(spark, scratch_path(spark, "merged"), **read_tables(
+        spark, base, ["destinations", *merging.REFERRING]))

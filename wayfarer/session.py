@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins and
 # coalesces partitions from runtime sizes and splits skewed join partitions;
@@ -76,3 +76,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/wayfarer/{label}-{uuid.uuid4().hex}"
+
+
+def stored_copy(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written below the checkpoint root and read back, for use by several steps."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
