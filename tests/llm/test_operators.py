@@ -129,6 +129,8 @@ def test_language_spans_and_texts_without_letters(spark):
     model = language_id.learn(docs)
     found = language_id.identify_languages(table(spark, ODD[:4] + [german, german * 3 + english * 3]), model).collect()
     assert [r.lang_pred for r in found[:5]] == ["und"] * 4 + ["de"]
+    signs = language_id.identify_languages(table(spark, ["½ ²", "฿100", "๑๒", "①", "² hund"]), model).collect()
+    assert [r.lang_pred for r in signs] == ["und"] * 4 + ["de"]
     assert [s.lang for s in found[5].spans] == ["de", "en"]
     assert found[5].spans[1].start == len(german * 3)
     nothing = language_id.learn(docs.where("false"))
@@ -179,13 +181,32 @@ def test_benchmark_items_with_edits_are_found(spark):
     item = " ".join(words(30, 8))
     edited = item.upper().replace("STONE", "STOME", 1).replace(" ", ",  ", 4)
     docs = table(spark, ODD + ["before. " + edited + ". after", " ".join(words(300, 9))])
-    bench = spark.createDataFrame([(1, item), (2, None), (3, "one"), (1, item)], "item_id long, text string")
+    bench = spark.createDataFrame([(1, item), (2, None), (3, "?!"), (1, item)], "item_id long, text string")
     found = decontamination.benchmark_matches(docs, bench).collect()
     assert [(r.doc_id, r.item_id) for r in found] == [(len(ODD), 1)]
     assert found[0].start == 8 and found[0].end == 8 + len(edited)
     assert decontamination.without_benchmark(docs, bench).count() == len(ODD) + 1
 
 
+def test_short_benchmark_items_are_found_in_whole_words(spark):
+    question, texts = "What is the capital of Burkina Faso?", ["what is  the capital of Burkina Faso", "Ask: WHAT IS THE CAPITAL OF BURKINA FASO!?"]
+    texts += ["what is the capital of burkina fasos", "somewhat is the capital of burkina faso", "thank you", "well, thank you!", "Thank you."]
+    docs = table(spark, texts)
+    bench = spark.createDataFrame([(1, question), (2, "Thank you")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, texts[r.doc_id][r.start:r.end]) for r in decontamination.benchmark_matches(docs, bench).collect())
+    assert found == [(0, 1, texts[0]), (1, 1, texts[1][5:-2]), (4, 2, "thank you"), (5, 2, "thank you"), (6, 2, "Thank you")]
+    # A short item in more than two of few documents is ordinary wording.
+    kept = decontamination.without_benchmark(docs, bench).collect()
+    assert sorted(r.doc_id for r in kept) == [2, 3, 4, 5, 6]
+
+
+def test_leaked_texts_go_whatever_their_ids(spark):
+    item = " ".join(words(30, 8))
+    docs = spark.createDataFrame([(1, item), (1, "clean"), (None, item), (None, "clean too")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(r.text for r in decontamination.without_benchmark(docs, bench).collect()) == ["clean", "clean too"]
+
+
 def test_a_false_hit_hides_no_benchmark_item():
     # A made-up item whose first words repeat, and a copy where only the repetition is unharmed.
     item = "which of the things which of the " + " ".join(words(12, 4))
@@ -249,11 +270,23 @@ def test_personal_data_is_found_and_replaced(spark):
 def test_a_word_that_only_occurs_with_an_entity_is_removed(spark):
     # A made-up person's nickname, always beside the same made-up address.
     texts = ["the well known zorbinator at z@z.example wrote this", "the well known zorbinator at z@z.example wrote"]
-    texts += [f"the well known cat wrote this {i}" for i in range(20)]
+    texts += [f"the well known cat at home wrote this {i}" for i in range(20)]
     found = personal_data.find_personal_data(table(spark, texts)).where("doc_id = 0").first()
     assert [texts[0][s.start:s.end] for s in found.disclosing if s.kind == "removed"] == ["zorbinator"]
 
 
+def test_short_names_disclose_and_ids_do_not_matter(spark):
+    # Made-up letters by a person with a short name; ids are missing or repeated.
+    texts = ["dear Li, the cat wrote this to li@z.example", "the cat wrote this to li@z.example for Li"]
+    rows = [(None, texts[0]), (None, texts[0]), (1, texts[1]), (1, "Li is a word elsewhere")]
+    rows += [(i, f"dear all, the cat wrote this to {i} for you") for i in range(2, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = [r.text for r in personal_data.sanitise(docs).collect()]
+    assert len(clean) == len(rows) and not any("z.example" in text for text in clean)
+    assert clean.count("dear [WORD], the cat wrote this to [EMAIL]") + clean.count("dear , the cat wrote this to [EMAIL]") == 2
+    assert "Li is a word elsewhere" in clean
+
+
 def test_disclosing_words_are_found_anywhere_in_a_document(spark):
     # Made-up letters: the name greets, the address signs off, and the name ends one text.
     far = "the cat wrote this " * 20
@@ -275,6 +308,22 @@ def test_credentials_many_owners_have_are_examples(spark):
     assert found[10] == []
 
 
+def test_credentials_many_repositories_have_are_examples(spark):
+    # Made-up credentials of a single owner.
+    rows = [(i, "key AKIA" + "EXAMPLE" * 2, "owner") for i in range(20)] + [(30, "key AKIA" + "SECRETS" * 2, "owner")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, owner string")
+    found = {r.doc_id: r.spans[0] for r in credentials.find_credentials(docs, "doc_id", "owner").collect()}
+    assert (found[3].live, found[3].repositories, found[30].live) == (False, 20, True)
+
+
+def test_near_copies_under_one_id_are_told_apart(spark):
+    copy, other = " ".join(words(80, 1)), " ".join(words(80, 2))
+    docs = spark.createDataFrame([(1, copy), (1, other), (2, copy + " end"), (None, other + " end"), (None, "alone here")],
+                                 "doc_id long, text string")
+    kept = [r.text for r in near_dedup.without_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and "alone here" in kept and sum(text.startswith(copy) for text in kept) == 1
+
+
 def test_urls_by_rule_then_by_terms(spark):
     rules = [("allow", "com", "/"), ("block", "shop.com", "/en/")]
     urls = ["http://A.shop.com/en/x?q", "http://a.com/casino", "http://a.org/casino", "http://a.org/cheap-free",

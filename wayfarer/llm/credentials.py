@@ -1,7 +1,7 @@
 """Secrets in texts, told apart from examples by who else has them.
 
 A credential pasted into many unrelated repositories is a documentation
-example; one that occurs with a single owner looks live.  Candidates are
+example; one that few repositories of a single owner have looks live.  Candidates are
 hashed, the hashes are counted over the whole corpus by distinct repositories
 and owners, and the verdict goes back to each place the candidate was found.
 """
@@ -21,8 +21,10 @@ ASSIGN = (r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*+[:=]\x20*+[\"'
 PATTERNS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{14,}+", "hex": r"[0-9a-f]{16,}+"}
 ASSIGNED_LENGTH = 12
 
-# A candidate that this many different owners have is a copied example.
+# A candidate that this many different owners or repositories have is a copied
+# example.
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 20
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
@@ -42,12 +44,13 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
 def find_credentials(docs: DataFrame, repository: str | Column, owner: str | Column,
                      id_col: str = "doc_id", text_col: str = "text",
-                     example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                     example_owners: int = EXAMPLE_OWNERS,
+                     example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """``(doc_id, spans)``: every candidate with how widely it is spread.
 
     ``spans`` holds ``(start, order, end, kind, repositories, owners, live)`` by
-    position; ``live`` is true below ``example_owners`` distinct owners.  A
-    null or empty text has no spans, and a null repository or owner counts as
+    position; ``live`` is true below ``example_owners`` distinct owners and
+    ``example_repositories`` distinct repositories.  A null or empty text has no spans, and a null repository or owner counts as
     one of its own.  Ids should be unique; rows that repeat an id are returned
     as one with the spans of all.
     """
@@ -65,7 +68,8 @@ def find_credentials(docs: DataFrame, repository: str | Column, owner: str | Col
     judged = (each.withColumn("secret", F.col("s.secret")).join(known, "secret")
               .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(
                   "s.start", "s.order", "s.end", "s.kind", "repositories", "owners",
-                  (F.col("owners") < example_owners).alias("live")))).alias("spans")))
+                  ((F.col("owners") < example_owners)
+                   & (F.col("repositories") < example_repositories)).alias("live")))).alias("spans")))
     none = F.array().cast(judged.schema["spans"].dataType)
     return (found.select("doc_id").distinct().join(judged, "doc_id", "left")
             .select("doc_id", F.coalesce("spans", none).alias("spans")))

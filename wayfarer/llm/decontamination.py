@@ -4,6 +4,8 @@ If a passage with at most k edits is cut into k + 1 pieces, one piece is
 unharmed.  An Aho-Corasick automaton finds every exact piece in one pass over
 a document, and Myers' bit-parallel edit distance checks the text around it.
 Case, punctuation and spacing do not count as edits.
+
+A short item is a single piece: it has to occur as it is, in whole words.
 """
 
 from __future__ import annotations
@@ -17,8 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.llm.tables import stored
+
 EDITS = 0.08        # edits allowed, as a share of the item's letters
-SHORTEST = 40       # an item of fewer letters is ordinary wording, not a leak
+SHORT = 40          # an item of fewer letters allows no edits
+COMMON = 1000       # a short item in over one of so many documents is ordinary wording
 ITEMS_AT_ONCE = 20_000  # test items searched in one pass; more take more passes
 
 _WORD = re.compile(r"[^\W_]+")
@@ -32,7 +37,7 @@ def plain(text: str) -> str:
 
 
 def edit_budget(length: int) -> int:
-    return int(length * EDITS)
+    return int(length * EDITS) if length >= SHORT else 0
 
 
 def pieces(item: str) -> list[tuple[int, str]]:
@@ -81,12 +86,13 @@ class Finder:
     """The items to look for, ready to search document after document."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = {item_id: plain(text) for item_id, text in items}
-        self.forward = {i: Pattern(text) for i, text in self.items.items()}
-        self.backward = {i: Pattern(text[::-1]) for i, text in self.items.items()}
+        self.items = {item_id: found for item_id, text in items if (found := plain(text))}
+        long = {item_id: text for item_id, text in self.items.items() if len(text) >= SHORT}
+        self.forward = {i: Pattern(text) for i, text in long.items()}
+        self.backward = {i: Pattern(text[::-1]) for i, text in long.items()}
         places = defaultdict(list)
         for item_id, text in self.items.items():
-            for at, piece in pieces(text):
+            for at, piece in pieces(text) if item_id in long else [(-1, f" {text} ")]:
                 places[piece].append((item_id, at))
         self.automaton = ahocorasick.Automaton()
         for piece, found in places.items():
@@ -96,9 +102,14 @@ class Finder:
     def matches(self, text: str) -> list[tuple[int, int, int, int]]:
         """``(item, start, end, edits)`` of each item's best match, in ``plain(text)``."""
         best, checked = {}, set()
-        for end, (n, found) in self.automaton.iter(text):
+        # With a blank at both ends, the first and the last word are whole words, too.
+        for end, (n, found) in self.automaton.iter(f" {text} "):
+            end -= 1
             for item_id, at in found:
                 length = len(self.items[item_id])
+                if length < SHORT:
+                    best.setdefault(item_id, (0, end - length, end))
+                    continue
                 budget = edit_budget(length)
                 # A hit tells where the item begins to within the budget.  Hits
                 # come in any order of that, so beginnings are checked in cells:
@@ -137,20 +148,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     ``benchmark`` has ``item_id`` and ``text``.  An item matches where a part of
     the document is within ``EDITS`` of it; the best place is returned, as
-    positions in the document's text.  Null and empty texts match nothing, nor
-    do items below ``SHORTEST`` letters, which any text may hold.  Test items
-    are searched in blocks, each in one pass over all documents; repeated
-    items are searched once, rows that repeat a document each.
+    positions in the document's text.  An item below ``SHORT`` letters matches
+    where it stands word for word, the first time.  Null and empty texts and items
+    without letters or digits match nothing.  Test items are searched in blocks,
+    each in one pass over all documents; repeated items are searched once, rows
+    that repeat a document each.
     """
     spark = docs.sparkSession
-    items = (benchmark.where(F.length("text") >= SHORTEST).groupBy("item_id", "text").count()
+    items = (benchmark.where("text is not null").groupBy("item_id", "text").count()
              .select(F.col("item_id").cast("long"), "text"))
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
     wanted = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        listed = [(r.item_id, r.text) for r in part.collect() if len(plain(r.text)) >= SHORTEST]
+        listed = [(r.item_id, r.text) for r in part.collect()]
         found.append(wanted.mapInArrow(_search(spark.sparkContext.broadcast(listed)), MATCHES))
     result = found[0]
     for more in found[1:]:
@@ -177,6 +189,19 @@ def _search(items):
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those that hold a test item; all columns stay."""
-    leaked = benchmark_matches(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(leaked.hint("shuffle_hash"), id_col, "left_anti").select(docs.columns)
+    """``docs`` without those that hold a test item; all columns stay.
+
+    A short item may be ordinary wording.  It counts unless over one in
+    ``COMMON`` documents has it, and more than two.  Rows go by their text, so
+    ids may repeat or be null.
+    """
+    key = F.xxhash64(F.col(text_col)).alias("__text")
+    texts = docs.select(key, F.col(text_col).alias("text"))
+    found = stored(benchmark_matches(texts, benchmark, "__text").select("doc_id", "item_id"), "benchmark-matches")
+    is_short = F.udf(lambda text: len(plain(text or "")) < SHORT, "boolean")
+    short = benchmark.where(is_short("text")).select(F.col("item_id").cast("long"))
+    most = max(2, docs.count() // COMMON)
+    ordinary = (found.join(short, "item_id", "left_semi").groupBy("item_id")
+                .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most))
+    leaked = found.join(ordinary, "item_id", "left_anti").select(F.col("doc_id").alias("__text")).distinct()
+    return docs.withColumn("__text", key).join(leaked.hint("shuffle_hash"), "__text", "left_anti").select(docs.columns)

@@ -280,7 +280,8 @@ def identify_languages(docs: DataFrame, model: Model, text_col: str = "text",
             for i, value in enumerate(batch.column(text_at)):
                 text = value.as_py() or ""
                 found = _WORD.findall(_lower(text)) if scorer.model.languages else []
-                if found:
+                # Number signs and the like stand among letters, but are none.
+                if any(c.isalpha() for word in found for c in word):
                     places.append(i)
                     texts.append(text)
                     words.append(found)

@@ -264,7 +264,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
 def without_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates; all columns stay."""
-    dropped = near_duplicates(docs, words, percent, id_col, text_col).where(~F.col("kept")).select(
-        F.col("doc_id").alias(id_col))
-    return docs.join(dropped.hint("shuffle_hash"), id_col, "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of near duplicates; all columns stay.
+
+    Rows are told apart by id and text, so ids may repeat or be null.  Rows that
+    repeat both stay or go together.
+    """
+    rows = docs.withColumn("__row", F.xxhash64(id_col, text_col))
+    dropped = near_duplicates(rows, words, percent, "__row", text_col).where(~F.col("kept")).select(
+        F.col("doc_id").alias("__row"))
+    return rows.join(dropped.hint("shuffle_hash"), "__row", "left_anti").select(docs.columns)

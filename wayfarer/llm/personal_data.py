@@ -36,7 +36,7 @@ PATTERNS = {
 }
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
-WORD = r"\p{L}{3,}+"   # words that can disclose
+WORD = r"\p{L}++"        # words that can disclose; names may be short
 MIN_TOGETHER = 2       # distinct texts that hold a word and an entity, below which nothing is estimated
 GENERALISE_AT = 0.75   # shares of an entity's information that a word may not reveal
 REMOVE_AT = 0.9
@@ -127,14 +127,14 @@ def _word_places(holding: DataFrame) -> DataFrame:
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, spans, disclosing)`` for every document.
+    """``(doc_id, text_sha256, spans, disclosing)`` for every document.
 
     ``spans`` holds ``(kind, start, end)`` of the entities, by kind (e-mail,
     IP, card, phone) and then position; ``disclosing`` holds every occurrence
-    of the words to generalise (kind ``general``) or remove (``removed``) by
-    position.  Ends are exclusive and positions count code points.  A null or
-    empty text has no spans.  Ids should be unique; rows that repeat an id each
-    keep their own spans.  Near copies count as different texts, so a corpus
+    of the words to generalise (kind ``general``) or remove (``removed``), in
+    that order and then by position.  Ends are exclusive and positions count code points.  A null or
+    empty text has no spans.  Spans depend on the text alone, so rows that repeat
+    an id each have their own.  Near copies count as different texts, so a corpus
     should be rid of them first.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -146,17 +146,16 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     flagged = (_word_places(holding.join(told.select("digest").distinct(), "digest", "left_semi"))
                .join(told, ["digest", "word"])
                .groupBy("digest").agg(F.sort_array(F.collect_list(
-                   F.struct("start", "end", kind.alias("kind")))).alias("disclosing")))
+                   F.struct(kind.alias("kind"), "start", "end"))).alias("disclosing")))
     own = F.transform("entities", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
                                                      s["end"].alias("end")))
-    none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
-    extra = F.transform(F.coalesce("disclosing", none), lambda s: F.struct(
-        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     # Texts without entities, the most by far, have no disclosing words either and stay where they are.
     found = entities.where(F.col("rest").isNotNull()).join(flagged, "digest", "left").select(
-        "doc_id", "entities", "disclosing")
-    clean = entities.where(F.col("rest").isNull()).select("doc_id", "entities", none.alias("disclosing"))
-    return found.unionByName(clean).select("doc_id", own.alias("spans"), extra.alias("disclosing"))
+        "doc_id", "digest", "entities", "disclosing")
+    clean = entities.where(F.col("rest").isNull()).select("doc_id", "digest", "entities", none.alias("disclosing"))
+    return found.unionByName(clean).select("doc_id", F.col("digest").alias("text_sha256"), own.alias("spans"),
+                                           F.coalesce("disclosing", none).alias("disclosing"))
 
 
 def sanitised_text(text: Column, spans: Column) -> Column:
@@ -182,9 +181,12 @@ def sanitised_text(text: Column, spans: Column) -> Column:
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data and disclosing words taken out of the text.
 
-    A null text stays null.  Ids must be unique.
+    A null text stays null.  Spans go back to every row of their text, so ids
+    may repeat or be null.
     """
-    found = find_personal_data(docs, id_col, text_col).select(
-        F.col("doc_id").alias(id_col), F.concat("spans", "disclosing").alias("__spans"))
+    found = (find_personal_data(docs, id_col, text_col)
+             .select(F.col("text_sha256").alias("__digest"), F.concat("spans", "disclosing").alias("__spans"))
+             .where(F.size("__spans") > 0).dropDuplicates(["__digest"]))
     text = F.when(F.size("__spans") > 0, sanitised_text(F.col(text_col), F.col("__spans"))).otherwise(F.col(text_col))
-    return docs.join(found, id_col, "left").withColumn(text_col, text).select(docs.columns)
+    return (docs.withColumn("__digest", text_digest(F.col(text_col))).join(found, "__digest", "left")
+            .withColumn(text_col, text).select(docs.columns))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm import (credentials, decontamination, divergence, exact_dedup, language_id, near_dedup, packing,
-                          personal_data, simhash, token_counts, tokens, url_filter, warc)
+                          personal_data, simhash, tokens, url_filter, warc)
 from wayfarer.llm.spans import spans_text
 from wayfarer.llm.tables import stored
 from wayfarer.session import scratch_path
@@ -61,6 +61,7 @@ def credentials_in_documents(spark: SparkSession, base: str) -> DataFrame:
     """For each document, the secrets in it; ``live`` spans look like real ones.
 
     A source stands for an owner, and each of its documents for a repository.
+    ``spread`` tells for each secret how many of both have it.
     """
     docs = read_table(spark, base, "documents")
     found = credentials.find_credentials(docs, repository="doc_id", owner="source")
@@ -72,7 +73,9 @@ def credentials_in_documents(spark: SparkSession, base: str) -> DataFrame:
     return found.select(
         "doc_id", *[_count_kind(F.col("spans"), kind) for kind in credentials.PATTERNS],
         F.sha2(spans_text(F.col("spans")), 256).alias("base_sha256"),
-        spans_text(F.array_sort(F.array_distinct(F.concat(plain, live)))).alias("spans"))
+        spans_text(F.array_sort(F.array_distinct(F.concat(plain, live)))).alias("spans"),
+        F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["owners"].alias("owners"),
+                                                s["repositories"].alias("repositories"))).alias("spread"))
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
@@ -87,15 +90,6 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
                         F.size("spans").alias("n_spans"))
 
 
-def token_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version."""
-    counts = token_counts.count_tokens(read_table(spark, base, "documents"),
-                                       {VOCABULARY.removesuffix(".json"): tokens.default_vocabulary(VOCABULARY)})
-    root = scratch_path(spark, "token-totals")
-    token_counts.commit(token_counts.inserts(counts), root, "first-delivery")
-    return token_counts.totals(spark, root)
-
-
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """For each piece of a document, its place in a training sequence."""
     pieces = tokens.token_pieces(read_table(spark, base, "documents"), tokens.default_vocabulary(VOCABULARY), END_ID,
