@@ -86,3 +86,17 @@ def test_every_user_gets_ten_destinations_or_all_that_are_left(spark, sf_small):
     lists = recs.groupBy("user_id").agg(F.countDistinct("destination_id").alias("n"), F.max("rank").alias("last"))
     assert {r["user_id"]: (r["n"], r["last"]) for r in lists.collect()} == {
         r["id"]: (min(10, total - planned.get(r["id"], 0)),) * 2 for r in t["users"].select("id").collect()}
+
+
+def test_heavy_planners_get_unplanned_destinations_too(spark):
+    # Made-up plans: one user has planned every popular destination but three.
+    stops = [(i, 1, i) for i in range(1, 118)] + [(1000 + i, 2, i) for i in range(1, 60)] + [(2000, 3, 1)]
+    rd = spark.createDataFrame(stops, "id bigint, route_id bigint, destination_id bigint")
+    r = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "id bigint, user_id bigint")
+    dest, users = spark.range(1, 121), spark.createDataFrame([(1,), (2,), (4,)], "id bigint")
+    found = {}
+    for x in models.recommend_destinations_for_users(r, rd, dest, users=users).collect():
+        found.setdefault(x["user_id"], {})[x["rank"]] = x["destination_id"]
+    assert sorted(found[1].values()) == [118, 119, 120]
+    assert sorted(found[2]) == list(range(1, 11)) and min(found[2].values()) >= 60
+    assert [found[4][i] for i in range(1, 11)] == list(range(1, 11)) and 3 not in found

@@ -32,3 +32,8 @@ def test_fact_distinct_shares_the_sort_exchange(spark, sf_small):
     assert sum("rangepartitioning(destinations_id" in line for line in exchanges) == 1
     # no hash exchange on the fact's columns: the distinct reuses the range partitioning
     assert not any("hashpartitioning" in line and "medias_id" in line for line in exchanges)
+
+
+def test_shared_names_are_worked_out_once(spark, sf_small):
+    found = q.duplicate_destination_names(spark, sf_small)
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().toString()

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from wayfarer.functions.dates import parse_timestamp
+from wayfarer.operators.quality import duplicate_count
 from wayfarer.operators.relational import (constant_columns, drop_columns, equality_flag,
                                            join_with_suffixes, rows_in_use, sort_nulls_last,
                                            union_by_name, with_group_count)
@@ -59,3 +60,11 @@ def test_parse_timestamp(spark):
     assert [r[0] for r in bad.select(parse_timestamp("s", strict=False)).collect()] == [None, None, None]
     with pytest.raises(Exception):
         bad.select(parse_timestamp("s")).collect()
+
+
+def test_duplicates_are_counted_with_nulls_and_nans_equal(spark):
+    nan = float("nan")
+    rows = [(1, nan, None), (1, nan, None), (1, nan, "x"), (None, None, None), (None, None, None), (None, None, None), (2, 0.5, "")]
+    df = spark.createDataFrame(rows, "a bigint, b double, c string")
+    assert duplicate_count(df).first()[0] == 3
+    assert duplicate_count(df.limit(0)).first()[0] == 0

@@ -71,3 +71,12 @@ def test_admins_are_copied_whole(spark, sf_small):
     source = read_table(spark, sf_small, "admins")
     assert queries.copy_admins(spark, sf_small).exceptAll(source).count() == 0
     assert queries.total_admins(spark, sf_small).first()[0] == source.count()
+
+
+def test_a_retyped_column_is_reported(spark, sf_small):
+    t = {name: read_table(spark, sf_small, name) for name in ("destinations", "route_details")}
+    assert [schema_problems(name, df.schema) for name, df in t.items()] == [[], []]
+    price = t["destinations"].withColumn("entry_price", F.col("entry_price").cast("int"))
+    position = t["route_details"].withColumn("order", F.col("order").cast("bigint"))
+    assert schema_problems("destinations", price.schema) == [("destinations", "entry_price", "type", "int")]
+    assert schema_problems("route_details", position.schema) == [("route_details", "order", "type", "bigint")]

@@ -12,6 +12,7 @@ from wayfarer.operators.relational import with_group_count
 from wayfarer.operators.sequences import previous_row, sessionize
 from wayfarer.plans.places import distinct_stops
 from wayfarer.plans.route_star import nan_to_null
+from wayfarer.session import stored_copy
 
 # Stops of one route are bucketed by position for ordered work, so even a
 # route with a huge number of stops is spread over many window tasks.
@@ -182,7 +183,8 @@ def route_planning_sessions(routes: DataFrame, gap_seconds: int = SESSION_GAP_SE
 def _shared_key_groups(df: DataFrame, id_col: str, key_expr, key_name: str, id_name: str) -> DataFrame:
     keyed = df.select(F.col(id_col).alias(id_name), key_expr.alias(key_name)).where(
         F.col(key_name).isNotNull())
-    counted = with_group_count(keyed, key_name, "group_size")
+    # Keys are worked out once, though counting and joining both read them.
+    counted = with_group_count(stored_copy(keyed, "shared-keys"), key_name, "group_size")
     return counted.where(F.col("group_size") >= 2).select(key_name, id_name, "group_size")
 
 

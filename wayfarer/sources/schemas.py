@@ -3,7 +3,7 @@
 Each source must hold at least these columns; extra columns pass through.
 Keys (``id`` and ``*_id``) may be any integer or string type, since they are
 only compared; timestamps may carry a zone or not.  Other columns must have
-the listed type: text, a 32 or 64-bit integer, or double.
+the listed type: text, a 64-bit integer, a 32-bit one (position), or double.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-KEY, TEXT, INTEGER, DOUBLE, TIMESTAMP = "key", "text", "integer", "double", "timestamp"
+KEY, TEXT, INTEGER, POSITION, DOUBLE, TIMESTAMP = "key", "text", "integer", "position", "double", "timestamp"
 
 _AUDIT = [("created_at", TIMESTAMP), ("updated_at", TIMESTAMP), ("deleted_at", TIMESTAMP)]
 
@@ -39,14 +39,15 @@ REQUIRED_COLUMNS: dict[str, list[tuple[str, str]]] = {
                ("start_latitude", DOUBLE), ("price", DOUBLE)] + _AUDIT,
     "route_details": [("id", KEY), ("route_id", KEY), ("destination_id", KEY),
                       ("longitude", DOUBLE), ("latitude", DOUBLE), ("duration", INTEGER),
-                      ("order", INTEGER), ("visit_start", TEXT), ("visit_end", TEXT)] + _AUDIT,
+                      ("order", POSITION), ("visit_start", TEXT), ("visit_end", TEXT)] + _AUDIT,
 }
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _ACCEPTS = {
     KEY: _INTEGRAL + (T.StringType,),
     TEXT: (T.StringType, T.VarcharType, T.CharType),
-    INTEGER: (T.IntegerType, T.LongType),
+    INTEGER: (T.LongType,),
+    POSITION: (T.IntegerType,),
     DOUBLE: (T.DoubleType,),
     TIMESTAMP: (T.TimestampType, T.TimestampNTZType),
 }
@@ -98,8 +99,9 @@ def _schema_problems_sql() -> str:
     accepts = {
         KEY: ("TINYINT", "SMALLINT", "INTEGER", "BIGINT", "VARCHAR"),
         TEXT: ("VARCHAR",),
-        INTEGER: ("TINYINT", "SMALLINT", "INTEGER", "BIGINT"),
-        DOUBLE: ("FLOAT", "DOUBLE"),
+        INTEGER: ("BIGINT",),
+        POSITION: ("INTEGER",),
+        DOUBLE: ("DOUBLE",),
         TIMESTAMP: ("TIMESTAMP", "TIMESTAMP WITH TIME ZONE"),
     }
     spark_names = {"TINYINT": "tinyint", "SMALLINT": "smallint", "INTEGER": "int", "BIGINT": "bigint",
