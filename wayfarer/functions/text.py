@@ -47,3 +47,22 @@ def name_key(c) -> Column:
     white space runs (no-break space included) collapsed, ends trimmed."""
     c = F.col(c) if isinstance(c, str) else c
     return _name_key_udf(c)
+
+
+def _folded_value(text: str | None) -> str:
+    if not text or text.isascii():
+        return (text or "").lower()
+    return "".join(ch for ch in unicodedata.normalize("NFKD", text)
+                   if not unicodedata.category(ch).startswith("M")).casefold()
+
+
+@F.pandas_udf(T.StringType())
+def _folded_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(_folded_value)
+
+
+def search_words(c) -> Column:
+    """The words of a text in order, folded for search: runs of letters and
+    decimal digits after NFKD, without marks, case-folded; none if it is null."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.regexp_extract_all(_folded_udf(c), F.lit(r"([\p{L}\p{Nd}]+)"), F.lit(1))

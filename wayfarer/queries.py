@@ -7,11 +7,13 @@ the builders they compose.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.operators import cleaning
-from wayfarer.plans import (activity, dashboard, estimates, home_places, jobs, merging, models, network, opening_hours,
-                            places)
+from wayfarer.plans import (activity, coordinates, dashboard, estimates, forecast, home_places, jobs, merging, models,
+                            network, opening_hours, places, route_order, search_index)
 from wayfarer.plans import destination_star as ds
 from wayfarer.plans import quality_reports as qr
 from wayfarer.plans import route_star as rs
@@ -573,3 +575,30 @@ def merge_duplicate_destinations(spark: SparkSession, base: str) -> DataFrame:
     """Merge destinations that were collected twice, and sum up what then points at each."""
     return merging.merge_duplicate_destinations(spark, scratch_path(spark, "merged"), **read_tables(
         spark, base, ["destinations", *merging.REFERRING]))
+
+
+def repair_destination_coordinates(spark: SparkSession, base: str) -> DataFrame:
+    """The best known point of every destination, and whether it is its own, its own with exchanged
+    coordinates, or that of most of its stops.
+    """
+    return coordinates.repair_destination_coordinates(**read_tables(spark, base, ["destinations", "route_details"]))
+
+
+def suggest_shorter_routes(spark: SparkSession, base: str) -> DataFrame:
+    """A shorter visiting order for the stops of each route."""
+    return route_order.suggest_shorter_routes(_t(spark, base, "route_details"))
+
+
+def destination_search_index(spark: SparkSession, base: str) -> DataFrame:
+    """The words of destinations' names and descriptions, with relevance scores."""
+    return search_index.destination_search_index(_t(spark, base, "destinations"))
+
+
+def forecast_destination_stops(spark: SparkSession, base: str) -> DataFrame:
+    """Write the forecast of stops for the first quarter of 2025; returns the one for the quarter before
+    beside the stops that came, which shows how far off it is.
+    """
+    t = read_tables(spark, base, ["route_details", "destinations"])
+    replace_table(forecast.forecast_destination_stops(**t, first=dt.date(2025, 1, 1)), scratch_path(spark, "warehouse"),
+                  "forecast_destination_stops")
+    return forecast.forecast_beside_stops(**t, first=dt.date(2024, 10, 1))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +75,8 @@ def check_targets(targets: Iterable[str], protected: Iterable[str]) -> None:
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str,
-                   fmt: str = "parquet", protected: tuple[str, ...] = ()) -> DataFrame:
+                   fmt: str = "parquet", protected: tuple[str, ...] = (),
+                   before_replacing: Callable[[dict[str, str]], None] | None = None) -> DataFrame:
     """Write every table, then put all of them in place; return the manifest.
 
     Tables are computed into a folder of this run within the warehouse, so an
@@ -84,6 +85,9 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse:
     A table that gives way is kept below ``_replaced-<run>`` in the warehouse,
     from where it can be put back; how long is up to the warehouse's retention.
 
+    ``before_replacing`` is called with the location of each new table by name
+    once all are written; an error in it, too, leaves every stored table alone.
+
     No table may be written over, into or above the files that the tables are
     read from, or the locations in ``protected``.
     """
@@ -93,6 +97,8 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse:
     new, old = table_location(warehouse, f"_new-{run}"), table_location(warehouse, f"_replaced-{run}")
     for name, df in tables.items():
         df.write.format(fmt).save(table_location(new, name))
+    if before_replacing:
+        before_replacing({name: table_location(new, name) for name in tables})
     for name, target in targets.items():
         replaced = path_exists(spark, target)
         if replaced:

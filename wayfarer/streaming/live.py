@@ -120,6 +120,25 @@ def with_month_label(df: DataFrame) -> DataFrame:
                      "new_users")
 
 
+# Copies of changing tables --------------------------------------------------------
+
+def newest_rows(changes: DataFrame, key: str, version: str) -> DataFrame:
+    """The entry with the highest ``version`` of each ``key`` in a stream of changes.
+
+    Entries may come late, repeated and in any order.  The newest entry of a
+    deleted row is kept as well, so that no older one brings the row back.
+    """
+    values = [c for c in changes.columns if c != key]
+    newest = changes.groupBy(key).agg(F.max_by(F.struct(*values), version).alias("__newest"))
+    return newest.select(key, *[F.col("__newest")[c].alias(c) for c in values])
+
+
+def current_rows(spark: SparkSession, changelog: str, key: str, deleted: str = "deleted") -> DataFrame:
+    """The rows that exist by a change log of ``newest_rows``, without the
+    ``deleted`` flag."""
+    return latest_values(spark, changelog, [key]).where(~F.col(deleted)).drop(deleted)
+
+
 # Sessions -------------------------------------------------------------------------
 
 SESSION_LOG = ("user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, routes bigint, "
