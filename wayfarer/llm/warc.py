@@ -27,7 +27,7 @@ END = CRLF + CRLF  # closes every record
 # Pages in one archive; the reader holds an archive's compressed bytes in memory.
 PAGES_PER_ARCHIVE = 20_000
 
-RECORDS = ("record_id string, type string, concurrent_to string, refers_to string, target_uri string, "
+RECORDS = ("record_id string, type string, concurrent_to array<string>, refers_to string, target_uri string, "
            "date string, payload_bytes long, payload_digest string, block binary")
 
 
@@ -105,7 +105,9 @@ def _records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]
         fields = {}
         while (line := stream.readline()).strip():
             name, _, value = line.decode("utf-8", "replace").rstrip("\r\n").partition(":")
-            fields[name.lower()] = value[1:] if value.startswith(" ") else value
+            name, value = name.lower(), value.removeprefix(" ")
+            # The one field that may repeat; an identifier holds no blank.
+            fields[name] = f"{fields[name]} {value}" if name == "warc-concurrent-to" and name in fields else value
         size = int(fields["content-length"])
         block = stream.read(size)
         if len(block) < size:
@@ -152,8 +154,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     from the header of a revisit, whose payload lies with the response.
     """
     names = [f.strip().split()[0] for f in RECORDS.split(",")]
-    schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.binary() if n == "block" else pa.string())
-                        for n in names])
+    special = {"payload_bytes": pa.int64(), "block": pa.binary(), "concurrent_to": pa.list_(pa.string())}
+    schema = pa.schema([(n, special.get(n, pa.string())) for n in names])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +164,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 stream = io.BufferedReader(_Inflated(data), 1 << 20) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
                 for fields, block in _records(stream):
                     n, digest, payload = _payload(fields, block)
-                    rows.append((fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-concurrent-to"),
+                    rows.append((fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-concurrent-to", "").split(),
                                  fields.get("warc-refers-to"), fields.get("warc-target-uri"), fields.get("warc-date"),
                                  n, digest, payload))
                     size += len(payload)
@@ -176,19 +178,30 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return files.select("content").mapInArrow(parse, RECORDS)
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, named_by_response: bool = False) -> DataFrame:
     """One nested row per capture, joined through the concurrent-to identifiers.
 
     The records of a capture meet in one grouping by the response's
-    identifier, so the archives are read and shuffled once.
+    identifier, so the archives are read and shuffled once.  That finds
+    requests and metadata that name their response, as most writers have them.
+    With ``named_by_response`` those that only their response names are found
+    as well; this reads ``records`` twice, so store them first.
 
     Returns ``(record_id, record_type, target_uri, date, refers_to,
     payload_bytes, payload_digest, payload, request, metadata)``; the last two
     are ``(record_id, block)``, null where the archives hold no such record.
-    Of several requests or metadata records for one response the one with the
-    smallest identifier is taken; one without its response is left out.
+    A record that names several responses belongs to each.  Of several
+    requests or metadata records for one response the one with the smallest
+    identifier is taken; one without its response is left out.
     """
     main = F.col("type").isin("response", "revisit")
+    if named_by_response:
+        named = (records.where(main).select(F.explode("concurrent_to").alias("__side"), F.col("record_id").alias("__main"))
+                 .groupBy("__side").agg(F.collect_set("__main").alias("__mains")))
+        records = records.join(named, F.when(~main, F.col("record_id")) == F.col("__side"), "left")
+        captures = F.array_union("concurrent_to", F.coalesce("__mains", F.array().cast("array<string>")))
+    else:
+        captures = F.array_distinct("concurrent_to")
 
     def own(column: str) -> Column:
         return F.max(F.when(main, F.col(column)))
@@ -196,7 +209,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     def side(kind: str) -> Column:
         return F.min(F.when(F.col("type") == kind, F.struct("record_id", "block"))).alias(kind)
 
-    return (records.withColumn("capture", F.when(main, F.col("record_id")).otherwise(F.col("concurrent_to")))
+    return (records.withColumn("capture", F.explode(F.when(main, F.array("record_id")).otherwise(captures)))
             .groupBy("capture").agg(
                 own("type").alias("record_type"), own("target_uri").alias("target_uri"), own("date").alias("date"),
                 own("refers_to").alias("refers_to"), own("payload_bytes").alias("payload_bytes"),
