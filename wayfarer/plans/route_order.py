@@ -98,8 +98,11 @@ def suggest_shorter_routes(route_details: DataFrame) -> DataFrame:
     each.
     """
     stop = F.struct("order", "id", "latitude", "longitude")
+    # The work on a route is long beside its few bytes: a number given here keeps
+    # adaptive execution from joining small partitions into a few slow tasks.
+    tasks = int(route_details.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stops = (route_details.where(is_valid_point("latitude", "longitude"))
-             # A set drops replayed rows before the shuffle as far as they lie together.
+             .select("route_id", "order", "id", "latitude", "longitude").repartition(tasks, "route_id")
              .groupBy("route_id").agg(F.array_sort(F.collect_set(stop)).alias("stops"))
              .where(F.size("stops") >= 2)
              .select("route_id", F.col("stops.id").alias("ids"), F.col("stops.latitude").alias("latitudes"),
