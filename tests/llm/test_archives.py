@@ -44,7 +44,7 @@ def test_archived_pages_equal_a_plain_rewrite(spark, tmp_path):
     texts = ["<p>one</p>", None, "", "<p>one</p>", "é½\r\n\r\nWARC/1.1\r\n", "x" * 70_000, "<p>one</p>", ""]
     pages = spark.createDataFrame([(9 - i, "http://example.com/%d" % i, t, "r") for i, t in enumerate(texts)],
                                   "page_id long, url string, html string, record_id string")
-    warc.write_archives(pages, str(tmp_path / "out"), pages_per_archive=3)
+    warc.write_archives(pages, str(tmp_path / "out"), archive_bytes=3 << 20)
     captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path / "out")))
     got = {r.page: (r.record_type, r.payload_bytes, r.payload_digest, r.target_uri)
            for r in captures.withColumn("page", warc.page_id(F.col("metadata"))).collect()}
@@ -59,5 +59,19 @@ def test_archived_pages_equal_a_plain_rewrite(spark, tmp_path):
     assert warc.assemble_captures(warc.read_records(spark, str(tmp_path / "none"))).count() == 0
 
 
+def test_archives_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "SIZE_CLASSES", (10, 100))
+    sizes = [0, 1, 9, 10, 11, 60, 99, 100, 101, 5_000, 10, 5_000, 0]
+    pages = spark.createDataFrame([(i, None, chr(97 + i % 10) * n) for i, n in enumerate(sizes)],
+                                  "page_id long, url string, html string").coalesce(1)
+    path = str(tmp_path / "out")
+    warc.write_archives(pages, path, archive_bytes=200)
+    records = warc.read_records(spark, path).where("type in ('response', 'revisit')")
+    assert sorted(r.payload_bytes for r in records.collect()) == sorted(sizes)
+    for file in (tmp_path / "out").rglob("*.gz"):
+        held = [r.payload_bytes for r in warc.read_records(spark, str(file)).where("type = 'response'").collect()]
+        assert sum(held) <= 200 or len(held) == 1
+
+
 def warc_digest(body):
     return base64.b32encode(hashlib.sha1(body).digest()).decode()

@@ -165,7 +165,7 @@ def test_archives_read_back(spark, tmp_path):
     html = ["<p>a</p>", None, "", "<p>a</p>", "x\r\n\r\nWARC/1.1\r\n\r\né" * 50]
     pages = spark.createDataFrame([(i, f"http://a.b/{i}" if i else None, h) for i, h in enumerate(html)],
                                   "page_id long, url string, html string")
-    warc.write_archives(pages, str(tmp_path / "archives"), pages_per_archive=2)
+    warc.write_archives(pages, str(tmp_path / "archives"), archive_bytes=2 << 20)
     captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path / "archives")))
     found = {r.page: r for r in captures.withColumn("page", warc.page_id(F.col("metadata"))).collect()}
     assert [found[i].record_type for i in range(5)] == ["response", "response", "revisit", "revisit", "response"]
@@ -335,6 +335,21 @@ def test_urls_by_rule_then_by_terms(spark):
     assert found[0].host == "a.shop.com" and found[5].host == "" and found[8].path == ""
 
 
+def test_url_vocabulary_from_a_file(spark, tmp_path):
+    (tmp_path / "terms.txt").write_text("# made up for the test\nstrict Dice\nsoft roll\n\nsoft dice\nsoft  late night \n")
+    strict, soft = url_filter.read_vocabulary(spark, str(tmp_path / "terms.txt"))
+    assert (strict, soft) == (("dice",), ("late night", "roll"))
+    pages = spark.createDataFrame([(0, "http://a.org/DICE"), (1, "http://a.org/roll"), (2, "http://a.org/roll/late night"),
+                                   (3, "http://a.org/casino")], "page_id int, url string")
+    found = url_filter.judge_urls(pages, [], strict=strict, soft=soft).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "allow", "block", "allow"]
+    assert url_filter.judge_urls(pages, [], strict=(), soft=()).where("verdict = 'allow'").count() == 4
+    assert url_filter.judge_urls(pages.limit(0), []).count() == 0
+    (tmp_path / "wrong.txt").write_text("dice\n")
+    with pytest.raises(ValueError, match="not a term"):
+        url_filter.read_vocabulary(spark, str(tmp_path / "wrong.txt"))
+
+
 @pytest.mark.parametrize("name", ["exact", "near", "personal", "credentials", "benchmark", "language"])
 def test_empty_tables_stay_empty(spark, name):
     none = table(spark, ["x"]).where("false")

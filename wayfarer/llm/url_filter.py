@@ -8,19 +8,32 @@ term, or several different soft ones, block the page.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Words of addresses that by themselves mark gambling, adult, drug and spam sites.
-STRICT_TERMS = ("adult", "casino", "escort", "gambling", "pills", "porn", "spam", "viagra", "warez", "xxx")
+# Words of addresses that by themselves mark gambling, adult, drug, piracy and spam sites.
+STRICT_TERMS = (
+    "adult", "baccarat", "bdsm", "blowjob", "bookmaker", "bukkake", "camgirl", "camgirls", "casino", "casinos", "cialis",
+    "cumshot", "deepfake", "escort", "escorts", "fetish", "gambling", "hardcore", "hentai", "hookup", "hookups", "kamagra", "keygen",
+    "keygens", "levitra", "milf", "nsfw", "nude", "nudes", "onlyfans", "payday-loan", "payday-loans", "pills",
+    "porn", "porno", "pornstar", "pornstars", "roulette", "serialz", "sexcam", "sexcams", "sexshop", "spam", "sportsbook",
+    "sportsbooks", "striptease", "swingers", "tramadol", "viagra", "warez", "webcamsex", "xanax", "xxx",
+)
 # Words that also occur in ordinary addresses; two different ones block.
-SOFT_TERMS = ("ads", "bet", "bets", "bonus", "cheap", "crack", "dating", "deal", "farm", "free", "jackpot",
-              "loan", "lottery", "poker", "sexy", "slots", "track", "win")
+SOFT_TERMS = (
+    "ads", "affiliate", "babes", "backlink", "backlinks", "bet", "bets", "betting", "bingo", "bonus", "cams",
+    "cheap", "cheats", "clickbait", "crack", "cracked", "dating", "deal", "erotic", "farm", "forex", "free",
+    "giveaway", "hack", "hacks", "jackpot", "keto", "lingerie", "loan", "loans", "lottery", "lotto", "naked",
+    "nulled", "odds", "payday", "pharmacy", "poker", "popup", "replica", "sex", "sexy", "slot", "slots", "steroids",
+    "torrent", "torrents", "track", "vape", "weightloss", "win", "winner",
+)
 SOFT_NEEDED = 2
+# Terms that a vocabulary file may hold; every task keeps all of them in memory.
+MOST_TERMS = 500_000
 
 
 def url_host(url: Column) -> Column:
@@ -48,25 +61,46 @@ def fitting_rule(host: Column, path: Column, rules: Iterable[tuple[str, str, str
     return name, verdict
 
 
+def read_vocabulary(spark: SparkSession, path: str) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Strict and soft terms from text files with one term a line.
+
+    A line is ``strict`` or ``soft``, a blank and the term; case does not
+    matter.  Empty lines and those that start with ``#`` are skipped, any other
+    line is an error.  A term listed as both is strict.
+    """
+    line = F.trim(F.lower("value"))
+    lines = [r[0] for r in spark.read.text(path).select(line.alias("line"))
+             .where((F.col("line") != "") & ~F.col("line").startswith("#")).distinct().limit(MOST_TERMS + 1).collect()]
+    if len(lines) > MOST_TERMS:
+        raise ValueError(f"{path} holds more than {MOST_TERMS} terms")
+    terms = {"strict": set(), "soft": set()}
+    for text in lines:
+        kind, _, term = text.partition(" ")
+        if kind not in terms or not term.strip():
+            raise ValueError(f"not a term of a vocabulary: {text!r}")
+        terms[kind].add(term.strip())
+    return tuple(sorted(terms["strict"])), tuple(sorted(terms["soft"] - terms["strict"]))
+
+
 def term_counter(strict: Iterable[str], soft: Iterable[str]):
     """A column function: distinct strict and distinct soft terms in an address."""
-    strict, soft = tuple(strict), tuple(soft)
+    strict, soft = frozenset(strict), frozenset(soft)
 
     @F.pandas_udf("strict int, soft int")
-    def count(urls: pd.Series) -> pd.DataFrame:
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         found = ahocorasick.Automaton()
-        for term in (*soft, *strict):
+        for term in soft | strict:
             found.add_word(term, term)
         found.make_automaton()
-        strict_set = set(strict)
-        rows = []
-        for url in urls.fillna("").str.lower():
-            inside = {term for end, term in found.iter(url)
-                      if not url[end + 1:end + 2].isalnum()
-                      and not (end >= len(term) and url[end - len(term)].isalnum())}
-            n = len(inside & strict_set)
-            rows.append((n, len(inside) - n))
-        return pd.DataFrame(rows, columns=["strict", "soft"])
+        for urls in batches:
+            rows = []
+            for url in urls.fillna("").str.lower():
+                inside = {term for end, term in found.iter(url)
+                          if not url[end + 1:end + 2].isalnum()
+                          and not (end >= len(term) and url[end - len(term)].isalnum())} if found else set()
+                n = len(inside & strict)
+                rows.append((n, len(inside) - n))
+            yield pd.DataFrame(rows, columns=["strict", "soft"])
 
     return count
 
@@ -79,7 +113,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], url_col:
     ``verdict`` is the fitting rule's, else ``block`` for an address with a
     strict term or ``soft_needed`` different soft ones, else ``allow``.  A null
     or empty address, or one without ``://``, has an empty host and path, fits
-    no rule and is still searched for terms.  Columns of ``pages`` that have
+    no rule and is still searched for terms.  Of equally long fitting rules the
+    last in order of verdict, host and path wins.  Columns of ``pages`` that have
     one of the new names are replaced.
     """
     url = F.col(url_col)

@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 CRLF = "\r\n"
 END = CRLF + CRLF  # closes every record
-# Pages in one archive; the reader holds an archive's compressed bytes in memory.
-PAGES_PER_ARCHIVE = 20_000
+# Payload bytes in one archive; the reader holds an archive's compressed bytes in memory.
+ARCHIVE_BYTES = 1 << 30
+# Pages up to each of these sizes share archives, larger ones than the last get their own.
+SIZE_CLASSES = (1 << 20, 1 << 25)
 
 RECORDS = ("record_id string, type string, concurrent_to array<string>, refers_to string, target_uri string, "
            "date string, payload_bytes long, payload_digest string, block binary")
@@ -54,16 +56,33 @@ def _record(fields: list[tuple[str, Column]], block: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z",
-                   pages_per_archive: int = PAGES_PER_ARCHIVE) -> None:
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write ``page_id``, ``url`` and ``html`` as gzip-compressed WARC archives.
 
     Of pages with equal payloads the one with the smallest id gets the
     response record, and the others revisit it.  A null ``html`` is an empty
     payload; a null ``url`` leaves the target out; line breaks in an address
     are percent-encoded.  Ids must be unique.  Other columns are ignored.
+
+    An archive's payloads never exceed ``archive_bytes``, unless it holds a
+    single page: pages of one size class are written together, as many to an
+    archive as would fit if each had the largest size of its class.
     """
     own = pages.select("page_id", F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A").alias("url"),
                        F.coalesce("html", F.lit("")).alias("html"))
+    size = F.octet_length("html")
+    largest = own.agg(F.max(size)).first()[0] or 0
+    above = -1
+    for upto in (*SIZE_CLASSES, largest):
+        # Equal payloads have one size, so no revisit leads to another class.
+        _write_class(own.where((size > above) & (size <= upto)), f"{path.rstrip('/')}/upto-{upto}", date,
+                     max(archive_bytes // upto, 1) if upto in SIZE_CLASSES else 1)
+        above = upto
+        if largest <= upto:
+            break
+
+
+def _write_class(own: DataFrame, path: str, date: str, pages_per_archive: int) -> None:
     # Only ids and digests are grouped; the smallest id of a digest is summed
     # up before the shuffle, so a very common payload is no large group.
     keys = own.select("page_id", F.sha1("html").alias("digest"))
