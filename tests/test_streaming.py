@@ -58,23 +58,35 @@ def test_monthly_sign_ups_take_late_users(spark, tmp_path):
     assert got == [(2024, 5, "Mei", 2), (2024, 6, "Jun", 1)]
 
 
-def test_late_routes_join_and_merge_sessions(spark, tmp_path):
+def test_sessions_are_written_once_they_close(spark, tmp_path):
     src, log, ckpt = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "ckpt")
     schema = "id bigint, user_id bigint, created_at timestamp_ntz"
 
     def at(hour, minute):
         return dt.datetime(2024, 1, 1, hour, minute)
 
-    batches = [
-        [(1, 1, at(9, 50)), (2, 1, at(10, 40)), (3, 2, at(10, 0)), (4, None, at(8, 59)), (5, 1, None)],
-        [(6, 1, at(20, 0)), (7, None, at(9, 29))],
-        [(8, 1, at(10, 15)), (9, 1, at(20, 31))],  # hours late: closes the gap between two sessions
-    ]
-    for rows in batches:
+    def state():
+        return [set(map(tuple, read(spark, log).collect())) for read in (live.closed_sessions, live.open_sessions)]
+
+    def arrive(*rows):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
         stream = live.parquet_stream(spark, src, spark.read.parquet(src).schema)
         live.run_available(live.start_session_log(stream, log, ckpt))
-    assert set(map(tuple, live.latest_sessions(spark, log).collect())) == {
-        (1, at(9, 50), at(10, 40), 3), (1, at(20, 0), at(20, 0), 1), (1, at(20, 31), at(20, 31), 1),
-        (2, at(10, 0), at(10, 0), 1), (None, at(8, 59), at(9, 29), 2)}
-    assert live.latest_sessions(spark, log, ended_before=at(20, 0)).count() == 3
+        return state()
+
+    assert arrive((0, 1, None)) == [set(), set()]
+    none = (None, at(8, 59), at(8, 59), 1)
+    first, second, other = (1, at(9, 50), at(9, 50), 1), (1, at(10, 40), at(10, 40), 1), (2, at(10, 10), at(10, 10), 1)
+    # exactly one gap before the newest route is not yet closed
+    assert arrive((1, 1, at(9, 50)), (2, 1, at(10, 40)), (3, 2, at(10, 10)), (4, None, at(8, 59)), (5, 1, None)) \
+        == [{none, first}, {second, other}]
+    # time passes for users without new routes, too; a late route joins a closed session
+    none, evening = (None, at(8, 59), at(9, 29), 2), (1, at(20, 0), at(20, 0), 1)
+    assert arrive((6, 1, at(20, 0)), (7, None, at(9, 29))) == [{none, first, second, other}, {evening}]
+    # hours late: closes the gap between two closed sessions
+    merged = (1, at(9, 50), at(10, 40), 3)
+    assert arrive((8, 1, at(10, 15)), (9, 1, at(20, 30))) == [{none, merged, other}, {(1, at(20, 0), at(20, 30), 2)}]
+    assert arrive((10, 3, None)) == [{none, merged, other}, {(1, at(20, 0), at(20, 30), 2)}]
+    # each closed session was added once, and only the three that late routes changed were taken back
+    changes = [r.change for r in spark.read.parquet(log).where("state = 'closed'").collect()]
+    assert sorted(changes) == [-1] * 3 + [1] * 6

@@ -484,11 +484,14 @@ def stream_monthly_new_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_route_planning_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """Planning sessions kept from the stream of routes, late routes placed by their own time."""
+    """Planning sessions written as they close on the stream of routes.
+
+    The table is read to its end, so the last sessions have closed as well.
+    """
     root = scratch_path(spark, "stream-sessions")
     live.run_available(live.start_session_log(_table_stream(spark, base, "routes"), f"{root}/log",
                                               f"{root}/checkpoint"))
-    return live.latest_sessions(spark, f"{root}/log")
+    return live.closed_sessions(spark, f"{root}/log").unionByName(live.open_sessions(spark, f"{root}/log"))
 
 
 # Cleaning steps shown on one table each ------------------------------------------

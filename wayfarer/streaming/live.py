@@ -10,8 +10,6 @@ checkpoint, so large key sets do not have to fit in memory.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,7 +140,8 @@ def current_rows(spark: SparkSession, changelog: str, key: str, deleted: str = "
 # Sessions -------------------------------------------------------------------------
 
 SESSION_LOG = ("user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, routes bigint, "
-               "batch_id bigint")
+               "change int, batch_id bigint, state string")
+SESSION = ["user_id", "session_start", "session_end", "routes"]
 
 
 def merge_sessions(parts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -164,27 +163,47 @@ def merge_sessions(parts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 
 def start_session_log(routes: DataFrame, log: str, checkpoint: str, gap_seconds: int = SESSION_GAP_SECONDS,
                       available_now: bool = True) -> StreamingQuery:
-    """Keep every user's planning sessions up to date from a stream of routes.
-
-    Each micro-batch merges its routes into the sessions of the users it
-    touches and writes all sessions of those users to ``log/batch_id=N``.  A
-    route joins or merges sessions by its ``created_at`` however late it
-    arrives.  A replayed micro-batch overwrites its own folder and reads only
-    earlier ones, so no route counts twice.
+    """Write each planning session to ``log`` once it has closed.
+
+    A session closes when the newest ``created_at`` seen lies more than one gap
+    after its end.  Each micro-batch stores the sessions still open as the next
+    one's state, and what changed among the closed ones: a row with ``change``
+    1 adds a session and one with -1 takes it back.  The latter happens only
+    when a late route joins or merges closed sessions.
+
+    A micro-batch reads the open sessions and those closed ones that lie within
+    a gap of its routes, which file statistics find, so its work does not grow
+    with the log.  A replayed micro-batch overwrites its own folder and reads
+    only earlier ones, so no route counts twice.
     """
-    log = log.rstrip("/")
+    log, gap = log.rstrip("/"), F.make_dt_interval(secs=F.lit(gap_seconds))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = (batch.where(F.col("created_at").isNotNull())
                .groupBy(F.col("user_id").cast("long").alias("user_id"), F.col("created_at").alias("session_start"))
                .agg(F.count(F.lit(1)).alias("routes"))
-               .withColumn("session_end", F.col("session_start")).persist())
+               .withColumn("session_end", F.col("session_start")).select(SESSION).persist())
         parts = new
         if batch_id:
-            touched = new.select(F.col("user_id").alias("__touched")).distinct()
-            known = latest_sessions(batch.sparkSession, log, before_batch=batch_id)
-            parts = new.unionByName(known.join(touched, F.col("user_id").eqNullSafe(F.col("__touched")), "left_semi"))
-        merge_sessions(parts, gap_seconds).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+            parts = new.unionByName(open_sessions(batch.sparkSession, log, batch_id - 1))
+        first, last = new.agg(F.min("session_start"), F.max("session_start")).first()
+        newest = parts.agg(F.max("session_end")).first()[0]
+        still_open = F.col("session_end") >= wall_time_literal(newest) - gap if newest else F.lit(True)
+        touched = None
+        if batch_id and first is not None:
+            users = new.select(F.col("user_id").alias("__touched")).distinct()
+            touched = (closed_sessions(batch.sparkSession, log, batch_id)
+                       .where((F.col("session_end") >= wall_time_literal(first) - gap)
+                              & (F.col("session_start") <= wall_time_literal(last) + gap))
+                       .join(users, F.col("user_id").eqNullSafe(F.col("__touched")), "left_semi"))
+            parts = parts.unionByName(touched)
+        changes = (merge_sessions(parts, gap_seconds)
+                   .withColumns({"change": F.lit(1), "state": F.when(still_open, "open").otherwise("closed")}))
+        if touched is not None:
+            changes = changes.unionByName(touched.withColumns({"change": F.lit(-1), "state": F.lit("closed")}))
+        # Closed sessions that stay as they were cancel out.
+        changes = changes.groupBy(*SESSION, "state").agg(F.sum("change").cast("int").alias("change")).where("change <> 0")
+        changes.write.mode("overwrite").partitionBy("state").parquet(f"{log}/batch_id={batch_id}")
         new.unpersist()
 
     writer = routes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -192,22 +211,24 @@ def start_session_log(routes: DataFrame, log: str, checkpoint: str, gap_seconds:
     return writer.start()
 
 
-def latest_sessions(spark: SparkSession, log: str, before_batch: int | None = None,
-                    ended_before: dt.datetime | None = None) -> DataFrame:
-    """The newest state of every session in a session log.
+def open_sessions(spark: SparkSession, log: str, batch_id: int | None = None) -> DataFrame:
+    """The sessions still open after a micro-batch, the last one unless told.
 
-    ``ended_before``, a wall time at least one gap ago, leaves out sessions
-    that may still be open.
+    Once a stream has ended for good, these have closed as well.
     """
-    rows = spark.read.schema(SESSION_LOG).parquet(log)
+    rows = spark.read.schema(SESSION_LOG).parquet(log).where(F.col("state") == "open")
+    if batch_id is None:
+        # The session with the newest route is always open, so every batch has one.
+        batch_id = rows.agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id") == F.lit(batch_id)).select(SESSION)
+
+
+def closed_sessions(spark: SparkSession, log: str, before_batch: int | None = None) -> DataFrame:
+    """The sessions that have closed, each as the latest routes leave it."""
+    rows = spark.read.schema(SESSION_LOG).parquet(log).where(F.col("state") == "closed")
     if before_batch is not None:
         rows = rows.where(F.col("batch_id") < before_batch)
-    newest = rows.groupBy(F.col("user_id").alias("__user")).agg(F.max("batch_id").alias("__newest"))
-    rows = rows.join(newest, F.col("user_id").eqNullSafe(F.col("__user")) & (F.col("batch_id") == F.col("__newest")),
-                     "left_semi")
-    if ended_before is not None:
-        rows = rows.where(F.col("session_end") < wall_time_literal(ended_before))
-    return rows.select("user_id", "session_start", "session_end", "routes")
+    return rows.groupBy(*SESSION).agg(F.sum("change").alias("__times")).where("__times > 0").select(SESSION)
 
 
 ROUTE_DETAILS_UNIQUE_SQL = "SELECT DISTINCT * FROM route_details"
