@@ -21,6 +21,13 @@ def test_planner_estimate_within_bound(spark, sf_small):
         assert abs(approx[k] - v) <= max(0.1 * v, 2)
 
 
+def test_sketch_of_few_planners_is_small(spark):
+    stops = spark.range(3000).selectExpr("id", "id AS route_id", "IF(id < 3, 1, 2) AS destination_id")
+    sizes = {r[0]: r[1] for r in estimates.planner_sketches(stops, spark.range(3000).selectExpr("id", "id AS user_id"))
+             .select("destination_id", F.length("planners")).collect()}
+    assert sizes[1] < 100 < sizes[2]
+
+
 def test_price_quantiles_rank_bound(spark, sf_small):
     routes = read_table(spark, sf_small, "routes")
     prices = sorted(r[0] for r in routes.select("price").collect()

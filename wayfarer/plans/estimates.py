@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +16,29 @@ PRICE_PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 PRICE_ACCURACY = 10_000
 
 
-def approx_distinct_planners_per_destination(route_details: DataFrame, routes: DataFrame,
-                                             rsd: float = PLANNER_SKETCH_RSD) -> DataFrame:
-    """Approximate distinct users who planned each destination (HyperLogLog++).
+def planner_sketches(route_details: DataFrame, routes: DataFrame, rsd: float = PLANNER_SKETCH_RSD) -> DataFrame:
+    """``(destination_id, planners)``: a HyperLogLog sketch of each destination's users.
 
     Sketches merge map-side, so a destination in a large share of all stops
-    costs one sketch per partition, not a hot shuffle key; replayed stops
-    add nothing to a distinct count.
+    costs one sketch per partition, not a hot shuffle key.  A sketch of few
+    users takes a few bytes, and a task holds few sketches at a time, so memory
+    does not grow with the number of destinations.
     """
     owners = routes.select(F.col("id").alias("route_id"), "user_id")
     stops = route_details.select("route_id", "destination_id").where(F.col("destination_id").isNotNull())
     return (stops.join(owners, "route_id")
                  .groupBy("destination_id")
-                 .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users")))
+                 .agg(F.hll_sketch_agg("user_id", math.ceil(2 * math.log2(1.04 / rsd))).alias("planners")))
+
+
+def approx_distinct_planners_per_destination(route_details: DataFrame, routes: DataFrame,
+                                             rsd: float = PLANNER_SKETCH_RSD) -> DataFrame:
+    """Approximate distinct users who planned each destination (HyperLogLog).
+
+    Replayed stops add nothing to a distinct count.
+    """
+    return planner_sketches(route_details, routes, rsd).select(
+        "destination_id", F.hll_sketch_estimate("planners").alias("approx_users"))
 
 
 def route_price_quantiles(routes: DataFrame, percentiles=PRICE_PERCENTILES,
