@@ -14,7 +14,7 @@ from wayfarer import queries as q
 from wayfarer.plans.coordinates import REPAIR_DESTINATION_COORDINATES_SQL, repair_destination_coordinates
 from wayfarer.plans.forecast import forecast_beside_stops, forecast_destination_stops, months_from
 from wayfarer.plans.refresh_review import RefreshRejected, publish_reviewed, table_changes
-from wayfarer.plans.route_order import shorter_order, suggest_shorter_routes
+from wayfarer.plans.route_order import shorter_order, shorter_orders, suggest_shorter_routes
 from wayfarer.plans.search_index import destination_search_index
 from wayfarer.streaming import live
 
@@ -74,6 +74,14 @@ def test_visiting_order_is_short_and_no_reversal_shortens_it(seed):
             assert _length(path[:i] + path[i:j][::-1] + path[j:]) > length - 0.001
 
 
+def test_routes_ordered_together_get_the_order_that_each_gets_alone():
+    rng = np.random.default_rng(5)
+    for n in (2, 3, 9, 40):
+        latitude, longitude = rng.uniform(-9, 5, (30, n)), rng.uniform(95, 140, (30, n))
+        alone = [shorter_order(*route) for route in zip(latitude, longitude)]
+        assert np.array_equal(shorter_orders(latitude, longitude), alone)
+
+
 def test_routes_keep_their_first_stop_and_every_usable_one(spark):
     rows = [(1, 7, 1, 0.0, 0.0), (2, 7, 2, 0.0, 9.0), (3, 7, 3, 0.0, 1.0), (3, 7, 3, 0.0, 1.0), (4, 7, 4, 0.0, 5.0),
             (5, 7, 0, NAN, 1.0), (6, 7, 0, None, 1.0), (7, 8, 1, 1.0, 1.0), (7, 8, 1, 1.0, 1.0),
