@@ -120,6 +120,13 @@ def test_pagerank_matches_dense_solution(spark):
         assert abs(got[v] - r[idx[v]]) < 1e-9
 
 
+def test_pagerank_of_a_well_connected_graph_takes_few_steps(spark):
+    rnd = random.Random(3)
+    edges = [(i, rnd.randrange(60), 1.0) for i in range(50) for _ in range(12)]
+    ranks = pagerank(spark.range(60).toDF("node"), spark.createDataFrame(edges, "src bigint, dst bigint, weight double"), max_iter=30)
+    assert abs(ranks.agg({"pagerank": "sum"}).first()[0] - 1) < 1e-9
+
+
 def test_co_visit_pairs_with_chunked_routes(spark):
     rnd = random.Random(2)
     stops = [(i, rnd.randint(1, 12), rnd.choice([1, 2, 3, 4, 5, 6, 7, None])) for i in range(500)]

@@ -10,20 +10,12 @@ executor is lost.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.session import checkpoint_root
 
 
-# Steps planned between checkpoints, and the most steps run between two
-# convergence checks.
-PLAN_STEPS = 40
-MAX_BLOCK = 400
-
-
 def _checkpointed(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -75,18 +67,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             check_every: int = 20, max_iter: int = 2000) -> DataFrame:
+             jump_at: int = 20, max_iter: int = 2000) -> DataFrame:
     """``(node, pagerank)`` of a weighted directed graph, summing to 1.
 
     Each node passes ``damping`` of its rank along its out-edges in
     proportion to weight; nodes without out-edges spread theirs evenly over
-    all nodes; ``1 - damping`` is spread evenly.  With even teleport and
-    even spreading of dangling rank, the ranks are the normalised solution
-    of ``y = 1/N + damping * P^T y``, so each step reads the previous vector
-    once (one join and one aggregate) and the plan grows linearly within a
-    block of ``check_every`` steps, after which it is checkpointed.  Stops
-    when the summed absolute change of the normalised ranks in one step is
-    below ``tol``.
+    all nodes; ``1 - damping`` is spread evenly.  Whatever does not travel along
+    edges is thus spread evenly, so each step is one join and one aggregate of
+    the edges, and what is missing from a sum of 1 goes to all nodes alike.
+    As the ranks always sum to 1, the error shrinks by ``damping`` in each step
+    at least, and much faster in a graph whose parts are well connected.  Stops
+    when the summed absolute change in one step is below ``tol``.
     """
     spark = nodes.sparkSession
     node_ids = _checkpointed(nodes.select("node").distinct())
@@ -97,55 +88,22 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     trans = _checkpointed(edges.join(out_w, "src")
                           .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("__w"))
                                   .alias("p")))
-    base = F.lit(1.0 / n)
-
-    def step(y: DataFrame) -> DataFrame:
-        # Only nodes with in-edges are stored; any other node sits at the
-        # teleport share, which the left join supplies.
-        src_y = y.select(F.col("node").alias("src"), F.col("y").alias("ys"))
-        return (trans.join(src_y, "src", "left")
-                     .groupBy(F.col("dst").alias("node"))
-                     .agg((base + F.sum(F.coalesce("ys", base) * F.col("p"))).alias("y")))
-
-    def normalised(y: DataFrame) -> DataFrame:
-        full = node_ids.join(y, "node", "left").select("node", F.coalesce("y", base).alias("y"))
-        total = full.agg(F.sum("y")).first()[0]
-        return full.select("node", (F.col("y") / F.lit(total)).alias("r"))
-
-    y = spark.createDataFrame([], "node bigint, y double")
-    steps, block, last, jumped = 0, check_every, None, False
-    while steps < max_iter:
-        cur = y
-        for i in range(1, block):
-            cur = step(cur)
-            if i % PLAN_STEPS == 0:
-                cur = _checkpointed(cur)
-        before = _checkpointed(cur)
-        after = _checkpointed(step(before))
-        steps += block
-        r_before, r_after = normalised(before), normalised(after)
-        change = (r_after.join(r_before.select("node", F.col("r").alias("r_prev")), "node")
-                  .agg(F.sum(F.abs(F.col("r") - F.col("r_prev")))).first()[0])
-        y = after
+    ranks, last = node_ids.select("node", F.lit(1.0 / n).alias("r")), None
+    for step in range(1, max_iter + 1):
+        passed = (trans.join(ranks.select(F.col("node").alias("src"), "r"), "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("r") * F.col("p")).alias("__in")))
+        both = _checkpointed(ranks.join(passed, "node", "left").select(
+            "node", F.col("r").alias("__before"), F.coalesce("__in", F.lit(0.0)).alias("__in")))
+        even = (1.0 - both.agg(F.sum("__in")).first()[0]) / n
+        after = F.col("__in") + F.lit(even)
+        change = both.agg(F.sum(F.abs(after - F.col("__before")))).first()[0]
         if change < tol:
-            return r_after.select("node", F.col("r").alias("pagerank"))
-        # The change shrinks geometrically; from its observed rate, run about
-        # as many steps as still needed before checking again.  Once, the
-        # iterate first jumps ahead along its last step by the geometric
-        # remainder rate / (1 - rate) (Aitken extrapolation); the iteration
-        # converges from any start, so this only saves steps, and the
-        # stopping rule is still checked on plain steps.
-        block = check_every
-        if last is not None and 0 < change < last[0]:
-            rate = (change / last[0]) ** (1.0 / (steps - last[1]))
-            if 0 < rate < 1 and not jumped:
-                jumped = True
-                prev = before.select("node", F.col("y").alias("__p"))
-                y = _checkpointed(after.join(prev, "node").select(
-                    "node", (F.col("y") + F.lit(rate / (1 - rate)) * (F.col("y") - F.col("__p"))).alias("y")))
-                last = None
-                continue
-            if 0 < rate < 1:
-                block = max(2, min(MAX_BLOCK, math.ceil(math.log(tol / change) / math.log(rate)) + 1))
-        last = (change, steps)
+            return both.select("node", after.alias("pagerank"))
+        # Where the change shrinks slowly, the ranks once jump ahead along their last
+        # step by the geometric remainder rate / (1 - rate) (Aitken extrapolation); the
+        # iteration converges from any start, so this only saves steps.
+        ahead = 0.0
+        if step == jump_at and last and 0 < change < last:
+            ahead = change / (last - change)
+        ranks, last = both.select("node", (after + F.lit(ahead) * (after - F.col("__before"))).alias("r")), change
     raise RuntimeError("pagerank did not converge")
