@@ -127,6 +127,14 @@ def test_pagerank_of_a_well_connected_graph_takes_few_steps(spark):
     assert abs(ranks.agg({"pagerank": "sum"}).first()[0] - 1) < 1e-9
 
 
+def test_tasks_that_form_pairs_follow_the_number_of_stops(spark, monkeypatch):
+    monkeypatch.setattr("wayfarer.plans.network.STOPS_PER_TASK", 10)
+    stops = spark.range(400).selectExpr("id", "id DIV 4 AS route_id", "id % 4 AS destination_id")
+    pairs = destination_co_visit_pairs(stops, spark.range(4))
+    assert "hashpartitioning(route_id" in (plan := pairs._jdf.queryExecution().executedPlan().toString()) and ", 40), REPARTITION_BY_NUM" in plan
+    assert sorted(map(tuple, pairs.collect())) == [(a, b, 100) for a in range(4) for b in range(a + 1, 4)]
+
+
 def test_co_visit_pairs_with_chunked_routes(spark):
     rnd = random.Random(2)
     stops = [(i, rnd.randint(1, 12), rnd.choice([1, 2, 3, 4, 5, 6, 7, None])) for i in range(500)]
