@@ -107,3 +107,12 @@ def test_heavy_planners_get_unplanned_destinations_too(spark):
     assert sorted(found[1].values()) == [118, 119, 120]
     assert sorted(found[2]) == list(range(1, 11)) and min(found[2].values()) >= 60
     assert [found[4][i] for i in range(1, 11)] == list(range(1, 11)) and 3 not in found
+
+
+def test_companions_below_the_bar_are_dropped_where_they_are_found(spark):
+    plans = spark.createDataFrame([(1, 5, [1.0, 0.0], 0.5), (2, 5, [0.0, 1.0], None), (3, 5, None, 0.0)],
+                                  "user_id bigint, destination_id bigint, taste array<float>, bar double")
+    companions = spark.createDataFrame([(5, 6, 1, [0.5, 0.25]), (5, 7, None, [0.25, 2.0]), (5, 8, None, None)],
+                                       "destination_id bigint, companion bigint, place int, traits array<float>")
+    assert sorted(map(tuple, models.promising_companions(plans, companions, 2).select("user_id", "destination_id", "score").collect())) == [
+        (1, 6, 0.5), (2, 6, 0.25), (2, 7, 2.0), (2, 8, 0.0), (3, 6, 0.0), (3, 7, 0.0), (3, 8, 0.0)]
