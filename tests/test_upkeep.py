@@ -52,6 +52,16 @@ def made_up_versions(seed):
             "routes": rows(12, 7), "users": [(i, None) for i in range(6)], "destinations": [(i,) for i in range(7)]}
 
 
+def test_a_repeated_run_writes_no_rows_again(spark, tmp_path):
+    state, versions = str(tmp_path / "state"), made_up_versions(3)
+    given = {t: spark.createDataFrame(rows, SCHEMAS[t]) for t, rows in versions.items()}
+    for _ in range(2):
+        fact = merge_into_routes_fact(spark, state, **given)
+    again = finished_runs(spark, state)[-1:]
+    assert [read_runs(spark, again, t, "route_id bigint").count() for t in ("stops", "routes", "touched", "fact")] == [0] * 4
+    assert sorted(map(tuple, fact.collect())) == plain_fact(versions)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_the_fact_is_the_same_however_rows_are_split_into_runs(spark, tmp_path, seed):
     versions = made_up_versions(seed)

@@ -4,6 +4,9 @@ The state is a log of runs.  Each run adds the rows that it was given and the
 fact rows of every route that they touch; a route's fact rows are those of the
 last run that touched it.  Stops whose route, owner or destination is not known
 yet wait in the log and enter the fact with the run that brings what they lack.
+Rows that are no newer than what the log has of them are left out, so a repeated
+run costs little.  A stop that comes again names the route that it was in before;
+the log's rows of a route thus tell which stops have left it.
 """
 
 from __future__ import annotations
@@ -13,14 +16,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.plans.route_star import routes_fact
+from wayfarer.operators.relational import constant_columns, with_group_count
+from wayfarer.plans.route_star import matched_stops
 from wayfarer.session import stored_copy
 from wayfarer.sources.run_log import finish_run, finished_runs, read_runs
 
 FACT = ("route_id bigint, user_id bigint, route_details_id bigint, destinations_id bigint, user_count bigint, "
         "route_count bigint, total_destination bigint")
 STATE = {
-    "stops": "id bigint, changed timestamp_ntz, route_id bigint, destination_id bigint",
+    "stops": "id bigint, changed timestamp_ntz, route_id bigint, destination_id bigint, before bigint",
     "routes": "id bigint, changed timestamp_ntz, user_id bigint",
     "users": "id bigint",
     "destinations": "id bigint",
@@ -40,6 +44,21 @@ def _given(rows: DataFrame, *columns: str) -> DataFrame:
         "id", F.coalesce("updated_at", "created_at").alias("changed"), *columns))
 
 
+def _newer(given: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows of ``given`` that are newer than all versions in ``log``, with the last one as ``known``."""
+    values = given.columns[1:]
+    known = _latest(_with(log.select(given.columns), "id", given, "id")).select("id", F.struct(*values).alias("known"))
+    return given.join(known, "id", "left").where(F.col("known").isNull() | (F.struct(*values) > F.col("known")))
+
+
+def _stops_now(stops: DataFrame, touched: DataFrame) -> DataFrame:
+    """The last version of each stop that is in one of the ``touched`` routes now."""
+    there = stops.withColumn("at", F.explode(F.array_distinct(F.array("route_id", "before"))))
+    last = F.struct("changed", "route_id", "destination_id", (F.col("at") == F.col("route_id")).alias("stays"))
+    return (_with(there, "at", touched, "route_id").groupBy("id").agg(F.max(last).alias("last"))
+            .select("id", "last.*").where("stays").drop("stays"))
+
+
 def _with(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
     """Rows whose ``column`` is among ``keys``."""
     return rows.join(keys.select(F.col(key).alias(column)), column, "left_semi")
@@ -70,8 +89,10 @@ def merge_into_routes_fact(spark: SparkSession, state: str, routes: DataFrame, r
     changes nothing.  Nothing is ever deleted.
     """
     last, log = _read(spark, state)
-    stops = stored_copy(_given(route_details, "route_id", "destination_id"), "changed-stops")
-    owners = stored_copy(_given(routes, "user_id"), "changed-routes")
+    stops = stored_copy(_newer(stored_copy(_given(route_details, "route_id", "destination_id"), "given-stops"), log["stops"])
+                        .withColumn("before", F.col("known.route_id")).drop("known"), "changed-stops")
+    owners = stored_copy(_newer(stored_copy(_given(routes, "user_id"), "given-routes"), log["routes"])
+                         .drop("known"), "changed-routes")
     new_users = stored_copy(users.select("id").distinct().join(log["users"], "id", "left_anti"), "new-users")
     new_places = stored_copy(destinations.select("id").distinct().join(log["destinations"], "id", "left_anti"), "new-places")
     all_stops, all_routes = log["stops"].unionByName(stops), log["routes"].unionByName(owners)
@@ -79,17 +100,19 @@ def merge_into_routes_fact(spark: SparkSession, state: str, routes: DataFrame, r
     # Every route whose fact rows can differ from now on.
     touched = stored_copy(reduce(DataFrame.union, [
         stops.select("route_id"),
-        _with(log["stops"], "id", stops, "id").select("route_id"),  # where a moved stop was before
+        stops.select("before"),
         owners.select(F.col("id").alias("route_id")),
         _with(all_routes, "user_id", new_users, "id").select(F.col("id").alias("route_id")),
         _with(all_stops, "destination_id", new_places, "id").select("route_id"),
     ]).where("route_id is not null").distinct(), "touched-routes")
 
-    # A stop may have moved to another route since, so all its versions count.
-    ids = _with(all_stops, "route_id", touched, "route_id").select("id").distinct()
-    now = _with(_latest(_with(all_stops, "id", ids, "id")), "route_id", touched, "route_id")
+    now = _stops_now(all_stops, touched)
     owned = _latest(_with(all_routes, "id", touched, "route_id"))
-    fact = routes_fact(owned, now, log["users"].union(new_users), log["destinations"].union(new_places))
+    # Stored, as each stop is both counted and given its route's count.
+    matched = stored_copy(matched_stops(owned, now, log["users"].union(new_users),
+                                        log["destinations"].union(new_places)), "matched-stops")
+    fact = constant_columns(with_group_count(matched, "route_id", "total_destination"),
+                            {"user_count": 1, "route_count": 1})
     run = last + 1
     finish_run(spark, state, run, {
         "stops": stops, "routes": owners, "users": new_users, "destinations": new_places,
